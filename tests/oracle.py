@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -31,8 +32,12 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo is not None else v
         return v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+    if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return v.item()
     return v
 
 

@@ -167,3 +167,25 @@ def bar_revisions(quotes: DataFrame) -> DataFrame:
         "last_close",
         change.alias("change_pct"),
     )
+
+
+# Reference statement of land_price_bars (default period) in DuckDB SQL.
+def _land_price_bars_sql() -> str:
+    from tickerframe.sources.payloads import BARS_FROM_AV_SQL, BARS_FROM_FMP_SQL
+    from tickerframe.sources.quotes import BARS_FROM_QUOTES_SQL
+
+    cols = "symbol, date, open, high, low, close, adj_close, volume, provider"
+    return f"""
+WITH cand AS (
+  SELECT {cols}, 1 AS priority FROM ({BARS_FROM_QUOTES_SQL})
+  UNION ALL SELECT {cols}, 2 AS priority FROM ({BARS_FROM_FMP_SQL})
+  UNION ALL SELECT {cols}, 3 AS priority FROM ({BARS_FROM_AV_SQL})
+),
+bounds AS (SELECT max(date) AS e, max(date) - INTERVAL {DEFAULT_PERIOD_DAYS} DAY AS s FROM cand),
+inp AS (SELECT cand.* FROM cand, bounds WHERE date BETWEEN CAST(s AS DATE) AND e),
+chosen AS (SELECT symbol, min(priority) AS priority FROM inp WHERE close IS NOT NULL GROUP BY symbol)
+SELECT {cols} FROM inp JOIN chosen USING (symbol, priority)
+"""
+
+
+LAND_PRICE_BARS_SQL = _land_price_bars_sql()

@@ -236,3 +236,74 @@ def posts_scan(payloads: DataFrame, with_author: bool = False) -> DataFrame:
     newest = F.max_by(F.struct(*cols), F.struct("fetched_at", "payload_id"))
     out = posts.groupBy("symbol", "post_id").agg(newest.alias("p"))
     return out.select("symbol", "post_id", *[F.col(f"p.{c}").alias(c) for c in cols])
+
+
+# Reference statements in DuckDB SQL over the landed ``payloads`` table.
+_LATEST_SQL = """
+SELECT * FROM payloads WHERE provider = '{provider}'
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, payload_id DESC) = 1
+"""
+
+BARS_FROM_FMP_SQL = (
+    r"""
+WITH p AS ("""
+    + _LATEST_SQL.format(provider="fmp")
+    + r"""),
+h AS (SELECT symbol, payload_id, json_extract(payload, '$.historical') AS h FROM p),
+r AS (
+  SELECT symbol, payload_id, i, json_extract(h, '$[' || i || ']') AS rec
+  FROM h, range(coalesce(json_array_length(h), 0)::BIGINT) t(i)
+),
+c AS (
+  SELECT *, bool_or(rec->>'close' IS NOT NULL) OVER (PARTITION BY payload_id) AS has_close
+  FROM r
+),
+v AS (
+  SELECT symbol, payload_id, i, TRY_CAST(rec->>'date' AS DATE) AS date,
+         TRY_CAST(rec->>'open' AS DOUBLE) AS open,
+         TRY_CAST(rec->>'high' AS DOUBLE) AS high,
+         TRY_CAST(rec->>'low' AS DOUBLE) AS low,
+         TRY_CAST(CASE WHEN has_close THEN rec->>'close' ELSE rec->>'adjClose' END AS DOUBLE) AS close,
+         TRY_CAST(rec->>'adjClose' AS DOUBLE) AS adj_close,
+         TRY_CAST(rec->>'volume' AS DOUBLE) AS volume
+  FROM c
+)
+SELECT symbol, date, open, high, low, close, adj_close, volume, 'fmp' AS provider, payload_id
+FROM v WHERE date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY i) = 1
+"""
+)
+
+BARS_FROM_AV_SQL = (
+    r"""
+WITH p AS ("""
+    + _LATEST_SQL.format(provider="av")
+    + r"""),
+m AS (SELECT symbol, payload_id, json_extract(payload, '$."Time Series (Daily)"') AS ts FROM p),
+k AS (SELECT symbol, payload_id, ts, unnest(json_keys(ts)) AS k FROM m WHERE ts IS NOT NULL),
+d AS (
+  SELECT symbol, payload_id, TRY_CAST(k AS DATE) AS date,
+         json_extract(ts, '$."' || k || '"') AS fields
+  FROM k
+),
+f AS (
+  SELECT symbol, payload_id, date, fields, unnest(json_keys(fields)) AS fk FROM d
+  WHERE date IS NOT NULL
+),
+n AS (
+  SELECT symbol, payload_id, date,
+         lower(regexp_replace(fk, '^[0-9]+\.\s*', '')) AS name,
+         TRY_CAST(json_extract_string(fields, '$."' || fk || '"') AS DOUBLE) AS value
+  FROM f
+)
+SELECT symbol, date,
+       max(value) FILTER (WHERE name = 'open') AS open,
+       max(value) FILTER (WHERE name = 'high') AS high,
+       max(value) FILTER (WHERE name = 'low') AS low,
+       max(value) FILTER (WHERE name = 'close') AS close,
+       max(value) FILTER (WHERE name = 'adjusted close') AS adj_close,
+       max(value) FILTER (WHERE name = 'volume') AS volume,
+       'av' AS provider, payload_id
+FROM n GROUP BY symbol, date, payload_id
+"""
+)

@@ -56,3 +56,24 @@ def bars_from_quotes(
             F.col("b.fetched_at").alias("fetched_at"),
         )
     )
+
+
+# Reference statement of bars_from_quotes in DuckDB SQL over the landed ``quotes`` table.
+# NaN is neither finite nor infinite, so the CASE turns it into NULL.
+BARS_FROM_QUOTES_SQL = r"""
+SELECT symbol, date, open, high, low, close, adj_close, volume,
+       'primary' AS provider, fetched_at
+FROM (
+  SELECT regexp_replace(symbol, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS symbol,
+         day AS date,
+         CASE WHEN isfinite(open) OR isinf(open) THEN open END AS open,
+         CASE WHEN isfinite(high) OR isinf(high) THEN high END AS high,
+         CASE WHEN isfinite(low) OR isinf(low) THEN low END AS low,
+         CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close,
+         CASE WHEN isfinite(adj_close) OR isinf(adj_close) THEN adj_close END AS adj_close,
+         CASE WHEN isfinite(volume) OR isinf(volume) THEN volume END AS volume,
+         fetched_at
+  FROM quotes
+)
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC) = 1
+"""
