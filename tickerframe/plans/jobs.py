@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.operators import indicators, prices
+from tickerframe.operators import cleaning, indicators, macro, prices
+from tickerframe.sources import macro as macro_sources
 from tickerframe.sources import payloads as payload_sources
 from tickerframe.sources import quotes as quote_sources
 from tickerframe.tables import read_table
@@ -79,3 +80,36 @@ def macd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bollinger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.bollinger(_bars(spark, tables_dir))
+
+
+def fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.fill_gaps(_bars(spark, tables_dir))
+
+
+def history_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.history_gate(_bars(spark, tables_dir))
+
+
+# ---- macro ---------------------------------------------------------------------------
+
+
+def macro_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return macro_sources.macro_scan(read_table(spark, tables_dir, "macro_obs"))
+
+
+def macro_align(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return macro.macro_align(macro_scan(spark, tables_dir))
+
+
+def macro_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return macro.macro_daily(macro_align(spark, tables_dir))
+
+
+def macro_daily_causal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return macro.macro_daily_causal(macro_align(spark, tables_dir))
+
+
+def join_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars = _bars(spark, tables_dir).select("symbol", "date", "close")
+    out = macro.join_macro(bars, macro_daily(spark, tables_dir))
+    return out.select("symbol", "date", "close", *macro.MACRO_COLUMNS)
