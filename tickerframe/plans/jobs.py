@@ -9,8 +9,10 @@ includes persisting a table also write it, under the session's output folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerframe.operators import cleaning, indicators, macro, prices
+from tickerframe.operators import text as text_ops
 from tickerframe.sources import macro as macro_sources
 from tickerframe.sources import payloads as payload_sources
 from tickerframe.sources import quotes as quote_sources
@@ -113,3 +115,79 @@ def join_macro(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = _bars(spark, tables_dir).select("symbol", "date", "close")
     out = macro.join_macro(bars, macro_daily(spark, tables_dir))
     return out.select("symbol", "date", "close", *macro.MACRO_COLUMNS)
+
+
+# ---- news and social text --------------------------------------------------------------
+
+
+def news_from_finnhub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payload_sources.news_from_finnhub(read_table(spark, tables_dir, "payloads"))
+
+
+def news_from_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payload_sources.news_from_articles(read_table(spark, tables_dir, "payloads"))
+
+
+def _news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text_ops.land_news_items(read_table(spark, tables_dir, "payloads"))
+
+
+def land_news_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _news(spark, tables_dir)
+
+
+def posts_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payload_sources.posts_scan(read_table(spark, tables_dir, "payloads"))
+
+
+def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    payloads = read_table(spark, tables_dir, "payloads")
+    return text_ops.land_social_posts(
+        payload_sources.posts_scan(payloads),
+        read_table(spark, tables_dir, "lexicon"),
+        as_of=text_ops.latest_fetch(payloads),
+    )
+
+
+def land_social_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _posts(spark, tables_dir)
+
+
+def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text_ops.news_clean_text(_news(spark, tables_dir))
+
+
+def event_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text_ops.event_flags(_news(spark, tables_dir))
+
+
+def text_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lexicon = read_table(spark, tables_dir, "lexicon")
+    news = text_ops.news_clean_text(_news(spark, tables_dir)).select(
+        F.lit("news").alias("kind"), "symbol", "item_id", F.col("clean").alias("text")
+    )
+    posts = posts_scan(spark, tables_dir).select(
+        F.lit("post").alias("kind"), "symbol", F.col("post_id").alias("item_id"), "text"
+    )
+    ids = ["kind", "symbol", "item_id"]
+    return text_ops.score_texts(news.unionByName(posts), lexicon, ids).select(*ids, "score")
+
+
+def news_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text_ops.news_daily(_news(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
+
+
+def posts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return text_ops.posts_daily(_posts(spark, tables_dir))
+
+
+def join_news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars = _bars(spark, tables_dir).select("symbol", "date", "close")
+    cols = ["news_sentiment", "news_count", "news_sentiment_lag1", "news_count_lag1"]
+    return text_ops.join_daily(bars, news_daily(spark, tables_dir), cols)
+
+
+def join_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bars = _bars(spark, tables_dir).select("symbol", "date", "close")
+    cols = ["tweet_sentiment", "tweet_count", "tweet_likes", "retweet_count"]
+    return text_ops.join_daily(bars, posts_daily(spark, tables_dir), cols)
