@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.operators import cleaning, indicators, macro, prices
+from tickerframe.operators import baselines, cleaning, indicators, linear, macro, prices, samples
 from tickerframe.operators import text as text_ops
 from tickerframe.sources import macro as macro_sources
+from tickerframe.sources import snapshots, universe
 from tickerframe.sources import payloads as payload_sources
 from tickerframe.sources import quotes as quote_sources
 from tickerframe.tables import read_table
@@ -191,3 +192,118 @@ def join_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = _bars(spark, tables_dir).select("symbol", "date", "close")
     cols = ["tweet_sentiment", "tweet_count", "tweet_likes", "retweet_count"]
     return text_ops.join_daily(bars, posts_daily(spark, tables_dir), cols)
+
+
+# ---- universe and freshness --------------------------------------------------------------
+
+
+def _universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return universe.ingest_universe(read_table(spark, tables_dir, "tickers"))
+
+
+def ingest_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean universe; the table and the rejected lines are written under the output folder."""
+    from tickerframe.session import new_run_dir
+
+    tickers = read_table(spark, tables_dir, "tickers")
+    out = new_run_dir(spark, "universe")
+    universe.ingest_universe(tickers).write.mode("overwrite").parquet(f"{out}/universe")
+    universe.universe_rejects(tickers).write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/universe")
+
+
+def listing_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing lines; ``symbol,name`` is exported as a headed CSV under the output folder."""
+    from tickerframe.session import new_run_dir
+
+    out = universe.listing_universe(read_table(spark, tables_dir, "listing_files"))
+    universe.export_universe_csv(out.orderBy("file_id", "line"), new_run_dir(spark, "listing_csv"))
+    return out
+
+
+def fresh_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.fresh_snapshots(read_table(spark, tables_dir, "payloads"))
+
+
+def refresh_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.refresh_due(read_table(spark, tables_dir, "payloads"))
+
+
+# ---- samples and the linear model ------------------------------------------------------
+
+
+def _model_inputs(spark: SparkSession, tables_dir: str):
+    """Filled rows of gated symbols, their scalers, scaled vectors, samples and split."""
+    rows = samples.model_rows(_bars(spark, tables_dir))
+    fit = samples.minmax_fit(rows)
+    vectors = samples.scaled_vectors(rows, fit)
+    smp = samples.lookback_samples(vectors)
+    split = samples.chrono_split(smp)
+    return rows, fit, vectors, smp, split
+
+
+def minmax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.minmax_fit(samples.model_rows(_bars(spark, tables_dir)))
+
+
+def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = samples.model_rows(_bars(spark, tables_dir))
+    return samples.minmax_scale(rows, samples.minmax_fit(rows))
+
+
+def lookback_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_inputs(spark, tables_dir)[3]
+
+
+def chrono_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_inputs(spark, tables_dir)[4]
+
+
+def validate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.validate_samples(_universe(spark, tables_dir), _model_inputs(spark, tables_dir)[3])
+
+
+def train_linear_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, _, vectors, _, split = _model_inputs(spark, tables_dir)
+    return linear.train_linear(vectors, split)
+
+
+def score_holdout_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, fit, vectors, smp, split = _model_inputs(spark, tables_dir)
+    return linear.score_holdout(smp, split, linear.train_linear(vectors, split), fit)
+
+
+def forecast_linear_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, fit, vectors, smp, split = _model_inputs(spark, tables_dir)
+    return linear.forecast_recursive(smp, rows, linear.train_linear(vectors, split), fit)
+
+
+# ---- simple members on the held-out bars -----------------------------------------------
+
+
+def naive_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baselines.naive_forecast_metrics(_bars(spark, tables_dir))
+
+
+def direction_sign_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baselines.direction_sign_rate(_bars(spark, tables_dir))
+
+
+def member_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baselines.member_metrics(_bars(spark, tables_dir))
+
+
+def ensemble_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baselines.ensemble_metrics(_bars(spark, tables_dir))
+
+
+def ensemble_mean_std(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baselines.ensemble_mean_std(_bars(spark, tables_dir)).drop("y")
+
+
+def forecast_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baselines.forecast_band(_bars(spark, tables_dir))
+
+
+def weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baselines.weighted_ensemble(_bars(spark, tables_dir))
