@@ -31,8 +31,13 @@ def ridge_fit(X, y, penalty: float):
     xm = X.mean(axis=0)
     ym = y.mean()
     Xc = X - xm
-    A = Xc.T @ Xc + penalty * np.eye(X.shape[1])
-    w = np.linalg.solve(A, Xc.T @ (y - ym))
+    n, d = Xc.shape
+    if n < d:
+        # Dual form: the same minimiser from an n x n system when samples are fewer than inputs.
+        alpha = np.linalg.solve(Xc @ Xc.T + penalty * np.eye(n), y - ym)
+        w = Xc.T @ alpha
+    else:
+        w = np.linalg.solve(Xc.T @ Xc + penalty * np.eye(d), Xc.T @ (y - ym))
     return float(ym - xm @ w), w
 
 
