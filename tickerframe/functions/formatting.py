@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
-def _fixed2(x: pd.Series) -> pd.Series:
-    return x.map(lambda v: None if v is None or pd.isna(v) else "%.2f" % v)
+def _printf(places: int):
+    """A vectorised UDF formatting doubles with ``%.<places>f``; built on the client when used."""
+    fmt = f"%.{places}f"
 
+    def run(x: pd.Series) -> pd.Series:
+        return x.map(lambda v: None if v is None or pd.isna(v) else fmt % v)
 
-@pandas_udf("string")
-def _fixed4(x: pd.Series) -> pd.Series:
-    return x.map(lambda v: None if v is None or pd.isna(v) else "%.4f" % v)
+    return pandas_udf(run, "string")
+
+
+def _fixed2(col: Column) -> Column:
+    return _printf(2)(col)
+
+
+def _fixed4(col: Column) -> Column:
+    return _printf(4)(col)
 
 
 def money(col: Column) -> Column:

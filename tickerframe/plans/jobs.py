@@ -42,7 +42,13 @@ def bars_from_av(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bars(spark, tables_dir)
+    """The one price table, written partitioned by symbol (a rerun overwrites it identically)."""
+    from tickerframe.session import output_root
+
+    path = f"{output_root(spark)}/price_bars"
+    bars = _bars(spark, tables_dir)
+    bars.repartition("symbol").write.mode("overwrite").partitionBy("symbol").parquet(path)
+    return spark.read.schema(bars.schema).parquet(path).select(*bars.columns)
 
 
 def validate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +56,16 @@ def validate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine rows, written apart from the bars that break no rule."""
+    from tickerframe.session import output_root
+
     bars = quote_sources.bars_from_quotes(read_table(spark, tables_dir, "quotes"))
-    return prices.bar_anomalies(bars)
+    bad = prices.bar_anomalies(bars)
+    root = output_root(spark)
+    bad.write.mode("overwrite").parquet(f"{root}/bar_quarantine")
+    clean = bars.join(bad.select("symbol", "date").distinct(), ["symbol", "date"], "left_anti")
+    clean.write.mode("overwrite").parquet(f"{root}/bars_clean")
+    return spark.read.parquet(f"{root}/bar_quarantine")
 
 
 def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +148,12 @@ def _news(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_news_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _news(spark, tables_dir)
+    """News items of the text window, written as the news items table."""
+    from tickerframe.session import output_root
+
+    path = f"{output_root(spark)}/news_items"
+    _news(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def posts_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +170,12 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_social_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _posts(spark, tables_dir)
+    """Relevant recent posts with sentiment, written as the posts table."""
+    from tickerframe.session import output_root
+
+    path = f"{output_root(spark)}/social_posts"
+    _posts(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,3 +331,236 @@ def forecast_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baselines.weighted_ensemble(_bars(spark, tables_dir))
+
+
+# ---- incremental and streaming -----------------------------------------------------------
+
+
+def upsert_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the quote loads not yet merged into the stored bars table (idempotent)."""
+    from tickerframe.session import output_root
+    from tickerframe.streaming.upsert import apply_loads
+
+    root = output_root(spark)
+    return apply_loads(spark, read_table(spark, tables_dir, "quotes"), f"{root}/bars_upsert", f"{root}/bars_upsert_loads")
+
+
+def stream_bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.session import output_root
+    from tickerframe.streaming import jobs as stream_jobs
+    from tickerframe.tables import table_path
+
+    root = output_root(spark)
+    schema = read_table(spark, tables_dir, "quotes").schema
+    return stream_jobs.stream_bar_upsert(
+        spark, table_path(tables_dir, "quotes"), schema, f"{root}/stream_bars", f"{root}/_checkpoints/stream_bars"
+    )
+
+
+def stream_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.session import output_root
+    from tickerframe.streaming import jobs as stream_jobs
+    from tickerframe.tables import table_path
+
+    root = output_root(spark)
+    schema = read_table(spark, tables_dir, "payloads").schema
+    return stream_jobs.stream_post_counts(
+        spark, table_path(tables_dir, "payloads"), schema, f"{root}/stream_posts", f"{root}/_checkpoints/stream_posts"
+    )
+
+
+def stream_news_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.session import output_root
+    from tickerframe.streaming import jobs as stream_jobs
+    from tickerframe.tables import table_path
+
+    root = output_root(spark)
+    schema = read_table(spark, tables_dir, "payloads").schema
+    return stream_jobs.stream_news_items(
+        spark, table_path(tables_dir, "payloads"), schema, f"{root}/stream_news", f"{root}/_checkpoints/stream_news"
+    )
+
+
+# ---- approximate aggregates -------------------------------------------------------------
+
+
+def distinct_authors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.operators import approx
+
+    posts = payload_sources.posts_scan(read_table(spark, tables_dir, "payloads"), with_author=True)
+    return approx.distinct_authors(posts)
+
+
+def return_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.operators import approx
+
+    return approx.return_quantiles(_bars(spark, tables_dir))
+
+
+# ---- ranking and reports -----------------------------------------------------------------
+
+
+def top_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.operators import ranking
+
+    return ranking.top_returns(ranking.period_returns(_bars(spark, tables_dir)), _universe(spark, tables_dir))
+
+
+def summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.operators import ranking
+
+    return ranking.summary_table(top_returns(spark, tables_dir))
+
+
+def detail_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.operators import ranking
+
+    return ranking.detail_table(top_returns(spark, tables_dir), score_holdout_linear(spark, tables_dir))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.plans import analysis
+
+    bars = _bars(spark, tables_dir)
+    split = _model_inputs(spark, tables_dir)[4]
+    return analysis.run_summary(_universe(spark, tables_dir), bars, cleaning.history_gate(bars), split)
+
+
+def price_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.plans import analysis
+
+    return analysis.price_path(_bars(spark, tables_dir), forecast_linear_recursive(spark, tables_dir))
+
+
+# ---- feature table and the full analysis ----------------------------------------------------
+
+
+def _feature_table(spark: SparkSession, tables_dir: str, causal: bool = False) -> DataFrame:
+    from tickerframe.plans import features
+
+    return features.build_feature_table(
+        _bars(spark, tables_dir),
+        news_daily(spark, tables_dir),
+        posts_daily(spark, tables_dir),
+        macro_daily_causal(spark, tables_dir) if causal else macro_daily(spark, tables_dir),
+        causal=causal,
+    )
+
+
+def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feature_table(spark, tables_dir)
+
+
+def feature_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.plans import features
+
+    return features.feature_select(_feature_table(spark, tables_dir))
+
+
+def analyze_symbols(spark: SparkSession, tables_dir: str, mode: str = "single") -> DataFrame:
+    from tickerframe.plans import analysis, features
+
+    table = _feature_table(spark, tables_dir)
+    vectors = features.feature_vectors(table, features.feature_select(table))
+    results = analysis.analyze_symbols(vectors, table, mode=mode)
+    return analysis.with_names(results, _universe(spark, tables_dir))
+
+
+def analyze_symbols_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analyze_symbols(spark, tables_dir, mode="ensemble")
+
+
+def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") -> DataFrame:
+    """Universe and period to ranked report tables, written under one run id.
+
+    Writes the summary, detail and price-path tables to ``<output>/report/<table>/run_id=...``
+    and returns the ranked summary with its run id.
+    """
+    from tickerframe.operators import ranking
+    from tickerframe.plans import analysis
+    from tickerframe.session import output_root
+
+    universe_df = _universe(spark, tables_dir)
+    results = analyze_symbols(spark, tables_dir, mode=mode).filter(F.col("return_pct").isNotNull())
+    results = results.join(universe_df.select("symbol").distinct(), "symbol", "left_semi").checkpoint()
+    ranked = ranking.top_returns(results.select("symbol", "current_price", "return_pct"), universe_df)
+    metrics = results.select(
+        "symbol", F.col("metrics.r2").alias("r2"), F.col("metrics.directional_accuracy").alias("directional_accuracy")
+    )
+    forecast = results.select(
+        "symbol",
+        F.inline(F.arrays_zip(F.col("forecast_dates").alias("date"), F.col("forecast_prices").alias("price"),
+                              F.col("forecast_std").alias("std"))),
+    )
+    run_id = analysis.run_id_now()
+    root = f"{output_root(spark)}/report"
+    tables = {
+        "summary": ranking.summary_table(ranked),
+        "detail": ranking.detail_table(ranked, metrics),
+        "price_path": analysis.price_path(
+            _bars(spark, tables_dir).join(ranked.select("symbol"), "symbol", "left_semi"),
+            forecast.join(ranked.select("symbol"), "symbol", "left_semi"),
+        ),
+    }
+    for name, df in tables.items():
+        df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/summary").filter(F.col("run_id") == run_id)
+
+
+# ---- ensemble models -------------------------------------------------------------------------
+
+
+def _ensemble(spark: SparkSession, tables_dir: str):
+    from tickerframe.operators import ensemble
+
+    rows, fit, vectors, smp, split = _model_inputs(spark, tables_dir)
+    return ensemble.train_ensemble(vectors, split), rows, fit, smp
+
+
+def train_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ensemble(spark, tables_dir)[0]
+
+
+def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.operators import ensemble
+
+    return ensemble.training_history(train_ensemble(spark, tables_dir))
+
+
+def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.operators import ensemble
+
+    return ensemble.model_catalog(train_ensemble(spark, tables_dir))
+
+
+def forecast_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickerframe.operators import ensemble
+
+    models, rows, fit, smp = _ensemble(spark, tables_dir)
+    return ensemble.forecast_ensemble(models, smp, rows, fit)
+
+
+def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the trained members and scalers, reload them and check they predict the same."""
+    from tickerframe.operators import ensemble
+    from tickerframe.session import new_run_dir
+
+    models, rows, fit, smp = _ensemble(spark, tables_dir)
+    models = models.checkpoint()
+    path = new_run_dir(spark, "model_store")
+    ensemble.store_models(models, fit, path)
+    reloaded, _ = ensemble.load_models(spark, path)
+    return ensemble.round_trip_check(models, reloaded, smp)
+
+
+def model_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide, for today's training request, which stored members are reused and which retrain."""
+    from tickerframe.operators import ensemble
+    from tickerframe.session import new_run_dir
+
+    models, rows, fit, smp = _ensemble(spark, tables_dir)
+    path = new_run_dir(spark, "model_store")
+    ensemble.store_models(models, fit, path)
+    stored, _ = ensemble.load_models(spark, path)
+    requests = stored.select(*ensemble.MODEL_KEY)
+    return ensemble.model_reuse(stored, requests)

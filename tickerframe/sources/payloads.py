@@ -141,12 +141,16 @@ def _source_name(raw: Column) -> Column:
     return F.when(raw.startswith("{"), F.get_json_object(raw, "$.name")).otherwise(raw)
 
 
-def articles_from_payloads(p: DataFrame) -> DataFrame:
-    """Explode ``articles`` of article-search payloads into news items (no selection)."""
+def articles_from_payloads(p: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Explode ``articles`` of article-search payloads into news items (no selection).
+
+    ``keep`` names payload columns to carry onto every item (for example ``fetched_at``).
+    """
     items = p.select(
         "symbol",
         "provider",
         "payload_id",
+        *[F.col(c).alias(f"_k_{c}") for c in keep],
         F.posexplode(F.from_json("payload", ARTICLES_SCHEMA).articles).alias("i", "r"),
     )
     return items.select(
@@ -158,13 +162,17 @@ def articles_from_payloads(p: DataFrame) -> DataFrame:
         F.col("r.description").alias("summary"),
         F.col("r.url").alias("url"),
         _source_name(F.col("r.source")).alias("source"),
+        *[F.col(f"_k_{c}").alias(c) for c in keep],
     ).filter(F.col("date").isNotNull())
 
 
-def finnhub_from_payloads(p: DataFrame) -> DataFrame:
-    """Explode finnhub arrays into news items (no selection)."""
+def finnhub_from_payloads(p: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Explode finnhub arrays into news items (no selection); ``keep`` as for articles."""
     items = p.select(
-        "symbol", "payload_id", F.posexplode(F.from_json("payload", FINNHUB_SCHEMA)).alias("i", "r")
+        "symbol",
+        "payload_id",
+        *[F.col(c).alias(f"_k_{c}") for c in keep],
+        F.posexplode(F.from_json("payload", FINNHUB_SCHEMA)).alias("i", "r"),
     )
     return items.select(
         "symbol",
@@ -175,6 +183,7 @@ def finnhub_from_payloads(p: DataFrame) -> DataFrame:
         F.col("r.summary").alias("summary"),
         F.col("r.url").alias("url"),
         F.col("r.source").alias("source"),
+        *[F.col(f"_k_{c}").alias(c) for c in keep],
     )
 
 
