@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.sources.payloads import bars_from_av, bars_from_fmp
 from tickerframe.sources.quotes import PRICE_COLUMNS, bars_from_quotes, normalized_quotes
+from tickerframe.session import checkpointed
 
 PRICE_BAR_COLUMNS = ["symbol", "date", *PRICE_COLUMNS, "provider"]
 DEFAULT_PERIOD_DAYS = 730
@@ -44,18 +45,22 @@ def land_price_bars(
     """
     cand = price_candidates(quotes, payloads)
     if end is None:
-        # A scalar subquery: planned lazily, evaluated once, never collected by hand.
-        end_col = cand.agg(F.max("date")).scalar()
+        # The default end needs every provider's dates first; checkpointing the parsed
+        # candidates (bars-sized, far smaller than the raw payloads) parses the JSON once.
+        cand = checkpointed(cand)
+        end_col = F.lit(cand.agg(F.max("date")).first()[0]).cast("date")
     else:
         end_col = F.lit(end).cast("date")
     start_col = F.lit(start).cast("date") if start is not None else F.date_sub(end_col, period_days)
     in_period = cand.filter(F.col("date").between(start_col, end_col))
-    chosen = (
-        in_period.filter(F.col("close").isNotNull())
-        .groupBy("symbol")
-        .agg(F.min("priority").alias("priority"))
+    # The usable provider with the smallest priority, per symbol, as a window over the
+    # symbol's candidate rows (bounded by days times providers) instead of a second pass.
+    usable = F.min(F.when(F.col("close").isNotNull(), F.col("priority"))).over(Window.partitionBy("symbol"))
+    return (
+        in_period.withColumn("chosen", usable)
+        .filter(F.col("priority") == F.col("chosen"))
+        .select(*PRICE_BAR_COLUMNS)
     )
-    return in_period.join(chosen, ["symbol", "priority"], "left_semi").select(*PRICE_BAR_COLUMNS)
 
 
 def validate_bars(quotes: DataFrame) -> DataFrame:

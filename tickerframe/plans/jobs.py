@@ -18,6 +18,7 @@ from tickerframe.sources import snapshots, universe
 from tickerframe.sources import payloads as payload_sources
 from tickerframe.sources import quotes as quote_sources
 from tickerframe.tables import read_table
+from tickerframe.session import checkpointed
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,7 +483,7 @@ def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") ->
 
     universe_df = _universe(spark, tables_dir)
     results = analyze_symbols(spark, tables_dir, mode=mode).filter(F.col("return_pct").isNotNull())
-    results = results.join(universe_df.select("symbol").distinct(), "symbol", "left_semi").checkpoint()
+    results = checkpointed(results.join(universe_df.select("symbol").distinct(), "symbol", "left_semi"))
     ranked = ranking.top_returns(results.select("symbol", "current_price", "return_pct"), universe_df)
     metrics = results.select(
         "symbol", F.col("metrics.r2").alias("r2"), F.col("metrics.directional_accuracy").alias("directional_accuracy")
@@ -546,7 +547,7 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickerframe.session import new_run_dir
 
     models, rows, fit, smp = _ensemble(spark, tables_dir)
-    models = models.checkpoint()
+    models = checkpointed(models)
     path = new_run_dir(spark, "model_store")
     ensemble.store_models(models, fit, path)
     reloaded, _ = ensemble.load_models(spark, path)

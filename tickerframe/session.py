@@ -53,3 +53,9 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of ``name`` under the output root."""
     return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Eagerly checkpoint ``df`` into the session's shared checkpoint folder (cuts lineage)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

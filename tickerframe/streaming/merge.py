@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tickerframe.session import checkpointed
 
 BUCKETS = 64
 BUCKET_COL = "bucket"
@@ -62,7 +63,7 @@ def merge_latest(
     else:
         merged = upd
     # Cut the lineage to the files being replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (
         merged.repartition(BUCKET_COL)
         .write.mode("overwrite")

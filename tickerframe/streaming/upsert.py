@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.sources.quotes import PRICE_COLUMNS, normalized_quotes
 from tickerframe.streaming.merge import merge_latest, read_table
+from tickerframe.session import checkpointed
 
 LOG_SCHEMA = "symbol string, fetched_at timestamp, applied_at timestamp"
 
@@ -25,7 +26,7 @@ def apply_loads(spark: SparkSession, quotes: DataFrame, table: str, log: str) ->
     applied = read_table(spark, log)
     if applied is not None:
         loads = loads.join(applied.select("symbol", "fetched_at"), ["symbol", "fetched_at"], "left_anti")
-    loads = loads.checkpoint(eager=True)
+    loads = checkpointed(loads)
     new_rows = rows.join(loads, ["symbol", "fetched_at"], "left_semi")
     merge_latest(spark, new_rows, table, ["symbol", "date"], ["fetched_at"])
     loads.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(log)
