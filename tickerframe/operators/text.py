@@ -189,3 +189,191 @@ def posts_daily(posts: DataFrame) -> DataFrame:
 def join_daily(bars: DataFrame, daily: DataFrame, columns: list[str]) -> DataFrame:
     """Bars left-joined to daily text features on the exact (symbol, date)."""
     return bars.join(daily.select("symbol", "date", *columns), ["symbol", "date"], "left")
+
+
+# ---- reference statements in DuckDB SQL (default parameters) ---------------------------
+
+
+def _sql_parts():
+    from tickerframe.sources.payloads import (
+        _ARTICLE_ITEMS,
+        _FINNHUB_ITEMS,
+        _LATEST_SQL,
+        POSTS_SCAN_SQL,
+    )
+
+    return _ARTICLE_ITEMS, _FINNHUB_ITEMS, _LATEST_SQL, POSTS_SCAN_SQL
+
+
+_ART, _FIN, _LATEST, _POSTS = _sql_parts()
+
+LAND_NEWS_ITEMS_SQL = (
+    """
+WITH pf AS (""" + _LATEST.format(provider="finnhub") + """),
+pa AS (
+  SELECT * FROM payloads WHERE provider IN ('newsapi', 'gnews')
+  QUALIFY row_number() OVER (PARTITION BY provider, symbol ORDER BY fetched_at DESC, payload_id DESC) = 1
+),
+fin AS (""" + _FIN.replace("FROM p)", "FROM pf)") + """),
+art AS (SELECT * FROM (""" + _ART.replace("FROM p)", "FROM pa)") + """) WHERE date IS NOT NULL),
+b AS (SELECT (DATE '1970-01-01' + CAST(floor(epoch(max(fetched_at)) / 86400) AS INTEGER)) AS e FROM payloads),
+items AS (SELECT * FROM fin UNION ALL SELECT * FROM art),
+kept AS (
+  SELECT items.* FROM items, b
+  WHERE date <= b.e
+    AND date >= greatest(b.e - INTERVAL 730 DAY, b.e - INTERVAL 400 DAY,
+                         b.e - CASE provider WHEN 'finnhub' THEN INTERVAL 365 DAY ELSE INTERVAL 30 DAY END)
+),
+capped AS (
+  SELECT * FROM kept WHERE provider <> 'gnews'
+  UNION ALL
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC, item_id) AS rn
+    FROM kept WHERE provider = 'gnews'
+  ) WHERE rn <= 100
+),
+pr AS (SELECT *, CASE provider WHEN 'finnhub' THEN 1 WHEN 'newsapi' THEN 2 ELSE 3 END AS priority FROM capped)
+SELECT symbol, provider, item_id, date, headline, summary, url, source FROM pr
+WHERE priority = (SELECT min(priority) FROM pr p2 WHERE p2.symbol = pr.symbol)
+"""
+)
+
+_CLEAN = (
+    r"CASE WHEN headline IS NULL THEN 'nan' ELSE regexp_replace(lower(headline || ' ' || coalesce(summary, '')),"
+    r" '[^\p{L}\p{N}_\s\p{Z}\x{0B}\x{85}]', '', 'g') END"
+)
+
+CLEAN_TEXT_SQL = f"SELECT symbol, item_id, {_CLEAN} AS clean FROM ({LAND_NEWS_ITEMS_SQL})"
+
+_KEYWORDS_SQL = {
+    "earnings": ["earnings", "results", "eps", "profit", "q1", "q2", "q3", "q4", "quarterly"],
+    "merger": ["acquisition", "merge", "takeover", "buyout", "acquire"],
+    "regulation": ["regulator", "doj", "ftc", "lawsuit", "investigation", "sec"],
+    "product": ["launch", "release", "new product", "announce", "unveil"],
+    "macro": ["fed", "interest rate", "inflation", "cpi", "unemployment"],
+}
+
+
+def _flag_sql(name: str) -> str:
+    hits = " OR ".join(f"contains(lower(headline), '{k}')" for k in _KEYWORDS_SQL[name])
+    return f"CAST(coalesce({hits}, false) AS INTEGER) AS {name}_event"
+
+
+EVENT_FLAGS_SQL = (
+    "SELECT symbol, item_id, " + ", ".join(_flag_sql(n) for n in _KEYWORDS_SQL) + f" FROM ({LAND_NEWS_ITEMS_SQL})"
+)
+
+# The apostrophe is doubled to quote it inside the SQL string literal.
+_EDGE = r"[^\p{L}\p{N}\p{So}\p{Sk}\x{200D}\x{FE0F}''\x{2019}]"
+
+
+def _score_sql(texts: str) -> str:
+    """Score ``texts(kind, symbol, item_id, text)`` with the lexicon view."""
+    return f"""
+WITH tx AS ({texts}),
+tk AS (
+  SELECT kind, symbol, item_id,
+         list_filter(list_transform(regexp_split_to_array(lower(coalesce(text, '')), '[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]+'),
+                                    lambda t: regexp_replace(t, '^{_EDGE}+|{_EDGE}+$', '', 'g')), lambda t: t <> '') AS toks
+  FROM tx
+),
+u AS (
+  SELECT kind, symbol, item_id, toks[i] AS token, i AS pos
+  FROM tk, range(1, len(toks) + 1) r(i)
+),
+j AS (
+  SELECT u.*, l.kind AS lk, l.valence AS lv FROM u LEFT JOIN lexicon l ON l.token = u.token
+),
+w AS (
+  SELECT *,
+    lag(lk, 1) OVER s AS k1, lag(lk, 2) OVER s AS k2, lag(lk, 3) OVER s AS k3, lag(lv, 1) OVER s AS v1
+  FROM j WINDOW s AS (PARTITION BY kind, symbol, item_id ORDER BY pos)
+),
+v AS (
+  SELECT kind, symbol, item_id,
+    CASE WHEN lk = 'word' THEN
+      (lv + coalesce(CASE WHEN k1 = 'booster' THEN v1 END * sign(lv), 0))
+      * CASE WHEN coalesce(k1 = 'negation', false) OR coalesce(k2 = 'negation', false)
+                  OR coalesce(k3 = 'negation', false) THEN -0.74 ELSE 1 END
+    END AS v
+  FROM w
+),
+s AS (SELECT kind, symbol, item_id, coalesce(sum(v), 0) AS s FROM v GROUP BY ALL)
+SELECT tx.kind, tx.symbol, tx.item_id, coalesce(s.s / sqrt(s.s * s.s + 15), 0) AS score
+FROM tx LEFT JOIN s USING (kind, symbol, item_id)
+"""
+
+
+TEXT_SENTIMENT_SQL = _score_sql(
+    f"SELECT 'news' AS kind, symbol, item_id, {_CLEAN} AS text FROM ({LAND_NEWS_ITEMS_SQL})"
+    f" UNION ALL SELECT 'post' AS kind, symbol, post_id AS item_id, text FROM ({_POSTS})"
+)
+
+NEWS_DAILY_SQL = f"""
+WITH n AS ({LAND_NEWS_ITEMS_SQL}),
+sc AS ({_score_sql(f"SELECT 'news' AS kind, symbol, item_id, {_CLEAN} AS text FROM n")}),
+f AS (SELECT symbol, item_id, {", ".join(_flag_sql(x) for x in _KEYWORDS_SQL)} FROM n),
+d AS (
+  SELECT n.symbol, n.date, avg(sc.score) AS news_sentiment, count(*) AS news_count,
+    {", ".join(f"CAST(sum(f.{x}_event) AS BIGINT) AS {x}_event" for x in _KEYWORDS_SQL)}
+  FROM n JOIN sc USING (symbol, item_id) JOIN f USING (symbol, item_id)
+  GROUP BY n.symbol, n.date
+)
+SELECT symbol, date, news_sentiment, news_count, {", ".join(f"{x}_event" for x in _KEYWORDS_SQL)},
+  coalesce(lag(news_sentiment) OVER o, 0) AS news_sentiment_lag1,
+  CASE WHEN count(*) OVER t3 = 3 THEN avg(news_sentiment) OVER t3 ELSE 0 END AS news_sentiment_lag3,
+  coalesce(CAST(lag(news_count) OVER o AS DOUBLE), 0) AS news_count_lag1,
+  CASE WHEN count(*) OVER t3 = 3 THEN avg(news_count) OVER t3 ELSE 0 END AS news_count_lag3
+FROM d
+WINDOW o AS (PARTITION BY symbol ORDER BY date),
+       t3 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+"""
+
+LAND_SOCIAL_POSTS_SQL = f"""
+WITH ps AS ({_POSTS}),
+a AS (SELECT max(fetched_at) AS as_of FROM payloads),
+rel AS (
+  SELECT ps.* FROM ps, a
+  WHERE lang = 'en'
+    AND NOT (coalesce(is_retweet, false) OR coalesce(starts_with(text, 'RT @'), false))
+    AND contains(lower(text), lower(symbol)) AND contains(lower(text), 'stock')
+    AND created_at >= a.as_of - INTERVAL 6 DAY AND created_at <= a.as_of
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY created_at DESC, post_id) <= 500
+),
+sc AS ({_score_sql("SELECT 'post' AS kind, symbol, post_id AS item_id, text FROM rel")})
+SELECT rel.symbol, rel.post_id, rel.created_at, rel.date, rel.text, rel.likes, rel.retweets, sc.score AS sentiment
+FROM rel JOIN sc ON sc.symbol = rel.symbol AND sc.item_id = rel.post_id
+"""
+
+POSTS_DAILY_SQL = f"""
+WITH d AS (
+  SELECT symbol, date, avg(sentiment) AS tweet_sentiment, count(*) AS tweet_count,
+         CAST(sum(likes) AS BIGINT) AS tweet_likes, CAST(sum(retweets) AS BIGINT) AS retweet_count
+  FROM ({LAND_SOCIAL_POSTS_SQL}) GROUP BY symbol, date
+)
+SELECT symbol, date, tweet_sentiment, tweet_count, tweet_likes, retweet_count,
+  coalesce(lag(tweet_sentiment) OVER o, 0) AS tweet_sentiment_lag1,
+  CASE WHEN count(*) OVER t3 = 3 THEN avg(tweet_sentiment) OVER t3 ELSE 0 END AS tweet_sentiment_lag3,
+  coalesce(CAST(lag(tweet_count) OVER o AS DOUBLE), 0) AS tweet_count_lag1,
+  CASE WHEN count(*) OVER t3 = 3 THEN avg(tweet_count) OVER t3 ELSE 0 END AS tweet_count_lag3
+FROM d
+WINDOW o AS (PARTITION BY symbol ORDER BY date),
+       t3 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+"""
+
+
+def _bars_sql() -> str:
+    from tickerframe.operators.prices import LAND_PRICE_BARS_SQL
+
+    return LAND_PRICE_BARS_SQL
+
+
+JOIN_NEWS_SQL = f"""
+SELECT b.symbol, b.date, b.close, n.news_sentiment, n.news_count, n.news_sentiment_lag1, n.news_count_lag1
+FROM ({_bars_sql()}) b LEFT JOIN ({NEWS_DAILY_SQL}) n USING (symbol, date)
+"""
+
+JOIN_POSTS_SQL = f"""
+SELECT b.symbol, b.date, b.close, p.tweet_sentiment, p.tweet_count, p.tweet_likes, p.retweet_count
+FROM ({_bars_sql()}) b LEFT JOIN ({POSTS_DAILY_SQL}) p USING (symbol, date)
+"""

@@ -316,3 +316,68 @@ SELECT symbol, date,
 FROM n GROUP BY symbol, date, payload_id
 """
 )
+
+# UTC calendar date of epoch seconds in DuckDB, independent of its TimeZone setting.
+_EPOCH_DATE = "(DATE '1970-01-01' + CAST(floor({x} / 86400) AS INTEGER))"
+
+_FINNHUB_ITEMS = """
+SELECT symbol, 'finnhub' AS provider,
+  CASE WHEN e->>'url' IS NOT NULL AND e->>'url' <> '' THEN e->>'url' ELSE payload_id || ':' || i END AS item_id,
+  """ + _EPOCH_DATE.format(x="TRY_CAST(e->>'datetime' AS DOUBLE)") + """ AS date,
+  e->>'headline' AS headline, e->>'summary' AS summary, e->>'url' AS url, e->>'source' AS source
+FROM (
+  SELECT symbol, payload_id, i, json_extract(arr, '$[' || i || ']') AS e
+  FROM (SELECT symbol, payload_id, CAST(payload AS JSON) AS arr FROM p) a,
+       range(coalesce(json_array_length(arr), 0)::BIGINT) t(i)
+)
+"""
+
+NEWS_FROM_FINNHUB_SQL = "WITH p AS (" + _LATEST_SQL.format(provider="finnhub") + ")" + _FINNHUB_ITEMS
+
+_ARTICLE_ITEMS = """
+SELECT symbol, provider,
+  CASE WHEN e->>'url' IS NOT NULL AND e->>'url' <> '' THEN e->>'url' ELSE payload_id || ':' || i END AS item_id,
+  TRY_CAST(substr(e->>'publishedAt', 1, 10) AS DATE) AS date,
+  e->>'title' AS headline, e->>'description' AS summary, e->>'url' AS url,
+  CASE WHEN json_type(e->'source') = 'OBJECT' THEN e->'source'->>'name' ELSE e->>'source' END AS source
+FROM (
+  SELECT symbol, provider, payload_id, i, json_extract(arts, '$[' || i || ']') AS e
+  FROM (SELECT symbol, provider, payload_id, json_extract(payload, '$.articles') AS arts FROM p) a,
+       range(coalesce(json_array_length(arts), 0)::BIGINT) t(i)
+)
+"""
+
+NEWS_FROM_ARTICLES_SQL = """
+WITH p AS (
+  SELECT * FROM payloads WHERE provider IN ('newsapi', 'gnews')
+  QUALIFY row_number() OVER (PARTITION BY provider, symbol ORDER BY fetched_at DESC, payload_id DESC) = 1
+)
+SELECT * FROM (""" + _ARTICLE_ITEMS + """) WHERE date IS NOT NULL
+"""
+
+POSTS_SCAN_SQL = r"""
+WITH s AS (
+  SELECT regexp_replace(symbol, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS symbol, payload_id, fetched_at,
+         json_extract(payload, '$.data') AS d
+  FROM payloads WHERE provider = 'social'
+),
+r AS (
+  SELECT symbol, payload_id, fetched_at, json_extract(d, '$[' || i || ']') AS e
+  FROM s, range(coalesce(json_array_length(d), 0)::BIGINT) t(i)
+),
+x AS (
+  SELECT symbol, e->>'id' AS post_id,
+         TRY_CAST(CASE WHEN regexp_matches(e->>'created_at', '(Z|[+-]\d\d:?\d\d)$') THEN e->>'created_at'
+                       ELSE (e->>'created_at') || 'Z' END AS TIMESTAMPTZ) AS created_at,
+         e->>'text' AS text, e->>'lang' AS lang, TRY_CAST(e->>'is_retweet' AS BOOLEAN) AS is_retweet,
+         coalesce(CAST(TRY_CAST(e->'public_metrics'->>'like_count' AS DOUBLE) AS BIGINT), 0) AS likes,
+         coalesce(CAST(TRY_CAST(e->'public_metrics'->>'retweet_count' AS DOUBLE) AS BIGINT), 0) AS retweets,
+         fetched_at, payload_id
+  FROM r WHERE e->>'id' IS NOT NULL
+)
+SELECT symbol, post_id, created_at,
+       (DATE '1970-01-01' + CAST(floor(epoch(created_at) / 86400) AS INTEGER)) AS date,
+       text, lang, is_retweet, likes, retweets
+FROM x
+QUALIFY row_number() OVER (PARTITION BY symbol, post_id ORDER BY fetched_at DESC, payload_id DESC) = 1
+"""
