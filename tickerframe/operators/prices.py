@@ -194,3 +194,70 @@ SELECT {cols} FROM inp JOIN chosen USING (symbol, priority)
 
 
 LAND_PRICE_BARS_SQL = _land_price_bars_sql()
+
+_Q = r"""
+  SELECT regexp_replace(symbol, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS symbol, day AS date,
+         CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close, fetched_at
+  FROM quotes
+"""
+
+VALIDATE_BARS_SQL = f"""
+WITH b AS ({{bars}}),
+s AS (SELECT symbol, count(*) AS rows, count(*) FILTER (WHERE close IS NULL) AS null_close,
+             min(date) AS first_date, max(date) AS last_date FROM b GROUP BY symbol),
+raw AS (SELECT DISTINCT * FROM (
+  SELECT regexp_replace(symbol, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') AS symbol, day, open, high, low, close,
+         adj_close, volume, fetched_at FROM quotes)),
+dup AS (SELECT DISTINCT symbol FROM raw GROUP BY symbol, day, fetched_at HAVING count(*) > 1),
+r AS (
+  SELECT s.*, CASE WHEN rows = 0 THEN 'empty' WHEN null_close > 0 THEN 'missing_close'
+                   WHEN dup.symbol IS NOT NULL THEN 'duplicate_date' END AS reason
+  FROM s LEFT JOIN dup USING (symbol)
+)
+SELECT symbol, reason IS NULL AS ok, reason, rows, null_close, first_date, last_date FROM r
+"""
+
+_WEEKDAYS_UPTO = (
+    "(floor(({x} - DATE '1970-01-05') / 7) * 5"
+    " + least(({x} - DATE '1970-01-05') - floor(({x} - DATE '1970-01-05') / 7) * 7 + 1, 5))"
+)
+
+BAR_ANOMALIES_SQL = f"""
+WITH b AS (SELECT *, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev FROM ({{bars}})),
+r AS (
+  SELECT symbol, date, 'null_close' AS rule FROM b WHERE close IS NULL
+  UNION ALL SELECT symbol, date, 'null_volume' FROM b WHERE volume IS NULL
+  UNION ALL SELECT symbol, date, 'high_below_low' FROM b WHERE high < low
+  UNION ALL SELECT symbol, date, 'outside_range' FROM b
+    WHERE coalesce(open > high, false) OR coalesce(open < low, false) OR coalesce(close > high, false)
+       OR coalesce(close < low, false)
+  UNION ALL SELECT symbol, date, 'non_positive' FROM b
+    WHERE coalesce(open <= 0, false) OR coalesce(high <= 0, false) OR coalesce(low <= 0, false)
+       OR coalesce(close <= 0, false)
+  UNION ALL SELECT symbol, date, 'gap' FROM b
+    WHERE prev IS NOT NULL AND {_WEEKDAYS_UPTO.format(x="date")} - {_WEEKDAYS_UPTO.format(x="prev")} > {MAX_WEEKDAY_GAP}
+)
+SELECT symbol, date, rule FROM r
+"""
+
+BAR_REVISIONS_SQL = f"""
+WITH q AS (SELECT DISTINCT * FROM ({_Q})),
+g AS (
+  SELECT symbol, date, count(DISTINCT fetched_at) AS loads, count(DISTINCT close) AS closes,
+         arg_min(close, fetched_at) AS first_close, arg_max(close, fetched_at) AS last_close
+  FROM q GROUP BY symbol, date
+)
+SELECT symbol, date AS day, loads, first_close, last_close,
+       CASE WHEN first_close <> 0 THEN 100 * (last_close - first_close) / first_close END AS change_pct
+FROM g WHERE loads >= 2 AND closes >= 2
+"""
+
+
+def _with_quote_bars(template: str) -> str:
+    from tickerframe.sources.quotes import BARS_FROM_QUOTES_SQL
+
+    return template.replace("{bars}", BARS_FROM_QUOTES_SQL)
+
+
+VALIDATE_BARS_SQL = _with_quote_bars(VALIDATE_BARS_SQL)
+BAR_ANOMALIES_SQL = _with_quote_bars(BAR_ANOMALIES_SQL)
