@@ -84,3 +84,39 @@ def detail_table(ranked: DataFrame, metrics: DataFrame) -> DataFrame:
         F.coalesce(fixed4(F.col("r2")), F.lit("n/a")).alias("r2_text"),
         F.coalesce(percent(F.col("directional_accuracy")), F.lit("n/a")).alias("direction_text"),
     )
+
+
+# ---- reference statements in DuckDB SQL (default parameters) ---------------------------
+
+
+def _top_returns_sql() -> str:
+    from tickerframe.operators.prices import LAND_PRICE_BARS_SQL
+    from tickerframe.sources.universe import INGEST_UNIVERSE_SQL
+
+    return f"""
+WITH b AS (SELECT * FROM ({LAND_PRICE_BARS_SQL}) WHERE close IS NOT NULL),
+r AS (SELECT symbol, arg_min(close, date) AS f, arg_max(close, date) AS current_price FROM b GROUP BY symbol),
+ret AS (SELECT symbol, current_price, 100 * (current_price - f) / f AS return_pct FROM r WHERE f <> 0),
+u AS (SELECT symbol, min(position) AS position, arg_min(name, position) AS name
+      FROM ({INGEST_UNIVERSE_SQL}) GROUP BY symbol),
+c AS (SELECT ret.*, u.position, u.name FROM ret JOIN u USING (symbol)),
+q AS (SELECT * FROM c WHERE return_pct >= {MIN_RETURN} ORDER BY return_pct DESC, position LIMIT {TOP_N}),
+fb AS (SELECT * FROM c ORDER BY position LIMIT {TOP_N})
+SELECT CAST(row_number() OVER (ORDER BY return_pct DESC, position) AS INTEGER) AS rank, symbol, name, position,
+       current_price, return_pct, true AS met_threshold FROM q
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY position) AS INTEGER), symbol, name, position, current_price, return_pct,
+       false FROM fb WHERE (SELECT count(*) FROM q) = 0
+"""
+
+
+TOP_RETURNS_SQL = _top_returns_sql()
+
+SUMMARY_TABLE_SQL = f"""
+SELECT rank, symbol,
+  CASE WHEN length(name) > 30 THEN substr(name, 1, 30) || '...' ELSE name END AS name_text,
+  '$' || printf('%.2f', current_price) AS current,
+  '$' || printf('%.2f', current_price * (1 + return_pct / 100)) AS target,
+  printf('%.2f', return_pct) || '%' AS return_text
+FROM ({TOP_RETURNS_SQL})
+"""

@@ -143,3 +143,80 @@ def validate_samples(universe: DataFrame, samples: DataFrame) -> DataFrame:
     return out.select(
         "symbol", "n_x", "n_y", ((F.col("n_x") > 0) & (F.col("n_y") > 0) & (F.col("n_x") == F.col("n_y"))).alias("ok")
     )
+
+
+# ---- reference statements in DuckDB SQL (default parameters) ---------------------------
+
+
+def _model_rows_sql() -> str:
+    from tickerframe.operators.cleaning import FILL_GAPS_SQL, HISTORY_GATE_SQL
+
+    return f"SELECT * FROM ({FILL_GAPS_SQL}) WHERE symbol IN (SELECT symbol FROM ({HISTORY_GATE_SQL}) WHERE kept)"
+
+
+_LONG = " UNION ALL ".join(
+    f"SELECT symbol, date, '{c}' AS feature, {i} AS o, CAST({c} AS DOUBLE) AS x FROM r" for i, c in enumerate(FEATURES)
+)
+
+MINMAX_FIT_SQL = f"""
+WITH r AS ({_model_rows_sql()}), l AS ({_LONG}),
+g AS (SELECT symbol, feature, o, min(x) AS lo, max(x) AS hi FROM l GROUP BY ALL HAVING count(x) > 0)
+SELECT symbol, feature, CAST(row_number() OVER (PARTITION BY symbol ORDER BY o) - 1 AS INTEGER) AS position,
+       lo AS data_min, hi AS data_max
+FROM g
+"""
+
+MINMAX_SCALE_SQL = f"""
+WITH r AS ({_model_rows_sql()}), l AS ({_LONG}), f AS ({MINMAX_FIT_SQL})
+SELECT l.symbol, l.date, l.feature,
+       (l.x - f.data_min) / CASE WHEN f.data_max - f.data_min = 0 THEN 1 ELSE f.data_max - f.data_min END AS scaled
+FROM l JOIN f USING (symbol, feature)
+"""
+
+_SAMPLE_KEYS = f"""
+r AS (SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS i FROM ({_model_rows_sql()})),
+s AS (SELECT symbol, date FROM r WHERE i >= {LOOKBACK}),
+k AS (SELECT symbol, date, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS idx,
+             count(*) OVER (PARTITION BY symbol) AS n FROM s)
+"""
+
+CHRONO_SPLIT_SQL = f"""
+WITH {_SAMPLE_KEYS}
+SELECT symbol, date, CASE WHEN idx < floor({TRAIN_RATIO} * n) THEN 'train' ELSE 'test' END AS part,
+       CAST(idx AS INTEGER) AS idx
+FROM k WHERE floor({TRAIN_RATIO} * n) >= {LOOKBACK} AND n - floor({TRAIN_RATIO} * n) >= {MIN_TEST}
+"""
+
+
+def _universe_sql() -> str:
+    from tickerframe.sources.universe import INGEST_UNIVERSE_SQL
+
+    return INGEST_UNIVERSE_SQL
+
+
+VALIDATE_SAMPLES_SQL = f"""
+WITH {_SAMPLE_KEYS},
+c AS (SELECT symbol, count(*) AS n FROM s GROUP BY symbol),
+u AS (SELECT DISTINCT symbol FROM ({_universe_sql()}))
+SELECT u.symbol, coalesce(c.n, 0) AS n_x, coalesce(c.n, 0) AS n_y, coalesce(c.n, 0) > 0 AS ok
+FROM u LEFT JOIN c USING (symbol)
+"""
+
+
+def _run_summary_sql() -> str:
+    from tickerframe.operators.cleaning import HISTORY_GATE_SQL
+    from tickerframe.operators.prices import LAND_PRICE_BARS_SQL
+
+    return f"""
+WITH u AS (SELECT DISTINCT symbol FROM ({_universe_sql()})),
+b AS (SELECT DISTINCT symbol FROM ({LAND_PRICE_BARS_SQL})),
+g AS ({HISTORY_GATE_SQL}),
+sp AS (SELECT DISTINCT symbol FROM ({CHRONO_SPLIT_SQL}))
+SELECT u.symbol,
+  CASE WHEN b.symbol IS NULL THEN 'no_data' WHEN NOT coalesce(g.kept, false) THEN 'too_short'
+       WHEN sp.symbol IS NULL THEN 'bad_split' ELSE 'ok' END AS status
+FROM u LEFT JOIN b USING (symbol) LEFT JOIN g USING (symbol) LEFT JOIN sp USING (symbol)
+"""
+
+
+RUN_SUMMARY_SQL = _run_summary_sql()
