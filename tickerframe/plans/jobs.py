@@ -18,7 +18,7 @@ from tickerframe.sources import snapshots, universe
 from tickerframe.sources import payloads as payload_sources
 from tickerframe.sources import quotes as quote_sources
 from tickerframe.tables import read_table
-from tickerframe.session import checkpointed
+from tickerframe.session import checkpointed, source_output
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,9 +44,7 @@ def bars_from_av(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one price table, written partitioned by symbol (a rerun overwrites it identically)."""
-    from tickerframe.session import output_root
-
-    path = f"{output_root(spark)}/price_bars"
+    path = source_output(spark, "price_bars", tables_dir)
     bars = _bars(spark, tables_dir)
     bars.repartition("symbol").write.mode("overwrite").partitionBy("symbol").parquet(path)
     return spark.read.schema(bars.schema).parquet(path).select(*bars.columns)
@@ -58,15 +56,13 @@ def validate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rows, written apart from the bars that break no rule."""
-    from tickerframe.session import output_root
-
     bars = quote_sources.bars_from_quotes(read_table(spark, tables_dir, "quotes"))
     bad = prices.bar_anomalies(bars)
-    root = output_root(spark)
-    bad.write.mode("overwrite").parquet(f"{root}/bar_quarantine")
+    root = source_output(spark, "bar_checks", tables_dir)
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
     clean = bars.join(bad.select("symbol", "date").distinct(), ["symbol", "date"], "left_anti")
-    clean.write.mode("overwrite").parquet(f"{root}/bars_clean")
-    return spark.read.parquet(f"{root}/bar_quarantine")
+    clean.write.mode("overwrite").parquet(f"{root}/clean")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,9 +146,7 @@ def _news(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_news_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """News items of the text window, written as the news items table."""
-    from tickerframe.session import output_root
-
-    path = f"{output_root(spark)}/news_items"
+    path = source_output(spark, "news_items", tables_dir)
     _news(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -172,9 +166,7 @@ def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_social_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relevant recent posts with sentiment, written as the posts table."""
-    from tickerframe.session import output_root
-
-    path = f"{output_root(spark)}/social_posts"
+    path = source_output(spark, "social_posts", tables_dir)
     _posts(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -339,46 +331,42 @@ def weighted_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the quote loads not yet merged into the stored bars table (idempotent)."""
-    from tickerframe.session import output_root
     from tickerframe.streaming.upsert import apply_loads
 
-    root = output_root(spark)
-    return apply_loads(spark, read_table(spark, tables_dir, "quotes"), f"{root}/bars_upsert", f"{root}/bars_upsert_loads")
+    root = source_output(spark, "bars_upsert", tables_dir)
+    return apply_loads(spark, read_table(spark, tables_dir, "quotes"), f"{root}/bars", f"{root}/loads")
 
 
 def stream_bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerframe.session import output_root
     from tickerframe.streaming import jobs as stream_jobs
     from tickerframe.tables import table_path
 
-    root = output_root(spark)
+    root = source_output(spark, "stream_bars", tables_dir)
     schema = read_table(spark, tables_dir, "quotes").schema
     return stream_jobs.stream_bar_upsert(
-        spark, table_path(tables_dir, "quotes"), schema, f"{root}/stream_bars", f"{root}/_checkpoints/stream_bars"
+        spark, table_path(tables_dir, "quotes"), schema, f"{root}/table", f"{root}/checkpoint"
     )
 
 
 def stream_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerframe.session import output_root
     from tickerframe.streaming import jobs as stream_jobs
     from tickerframe.tables import table_path
 
-    root = output_root(spark)
+    root = source_output(spark, "stream_posts", tables_dir)
     schema = read_table(spark, tables_dir, "payloads").schema
     return stream_jobs.stream_post_counts(
-        spark, table_path(tables_dir, "payloads"), schema, f"{root}/stream_posts", f"{root}/_checkpoints/stream_posts"
+        spark, table_path(tables_dir, "payloads"), schema, f"{root}/table", f"{root}/checkpoint"
     )
 
 
 def stream_news_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tickerframe.session import output_root
     from tickerframe.streaming import jobs as stream_jobs
     from tickerframe.tables import table_path
 
-    root = output_root(spark)
+    root = source_output(spark, "stream_news", tables_dir)
     schema = read_table(spark, tables_dir, "payloads").schema
     return stream_jobs.stream_news_items(
-        spark, table_path(tables_dir, "payloads"), schema, f"{root}/stream_news", f"{root}/_checkpoints/stream_news"
+        spark, table_path(tables_dir, "payloads"), schema, f"{root}/table", f"{root}/checkpoint"
     )
 
 

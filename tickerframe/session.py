@@ -59,3 +59,15 @@ def checkpointed(df):
     """Eagerly checkpoint ``df`` into the session's shared checkpoint folder (cuts lineage)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def source_output(spark: SparkSession, name: str, source: str) -> str:
+    """A stable folder for the output of job ``name`` over the landed tables at ``source``.
+
+    Reruns over the same source find their table, load log or stream checkpoint again;
+    different sources never share one.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/src-{tag}"
