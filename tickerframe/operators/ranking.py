@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerframe.functions.formatting import fixed2, fixed4, money, percent, short_name
+from tickerframe.functions.formatting import fixed4, money, percent, short_name
 
 MIN_RETURN = 50.0
 TOP_N = 10
