@@ -141,24 +141,20 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
 
 def analyze_symbols(
     vectors: DataFrame,
-    table: DataFrame,
     mode: str = "single",
     lookback: int = LOOKBACK,
     ratio: float = TRAIN_RATIO,
     min_test: int = MIN_TEST,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """One nested result per symbol: status, metrics, forecast dates, prices and deviations."""
+    """One nested result per symbol: status, metrics, forecast dates, prices and deviations.
+
+    ``vectors`` is the output of :func:`tickerframe.plans.features.feature_vectors`; when it
+    is partitioned by symbol the grouped task runs on it without another shuffle.
+    """
     if mode not in ("single", "ensemble"):
         raise ValueError("mode must be 'single' or 'ensemble'")
-    scale = table.groupBy("symbol").agg(F.min("close").alias("close_min"), F.max("close").alias("close_max"))
-    rng = F.col("close_max") - F.col("close_min")
-    scale = scale.select("symbol", "close_min", F.when(rng == 0, F.lit(1.0)).otherwise(rng).alias("close_range"))
-    inputs = (
-        vectors.join(table.select("symbol", "date", "close"), ["symbol", "date"])
-        .join(scale, "symbol")
-        .select("symbol", "date", "v", "features", "close", "close_min", "close_range")
-    )
+    inputs = vectors.select("symbol", "date", "v", "features", "close", "close_min", "close_range")
     return inputs.groupBy("symbol").applyInPandas(
         _analyze_group(mode, lookback, ratio, min_test, horizon), RESULT_SCHEMA
     )

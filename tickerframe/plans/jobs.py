@@ -449,9 +449,8 @@ def feature_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analyze_symbols(spark: SparkSession, tables_dir: str, mode: str = "single") -> DataFrame:
     from tickerframe.plans import analysis, features
 
-    table = _feature_table(spark, tables_dir)
-    vectors = features.feature_vectors(table, features.feature_select(table))
-    results = analysis.analyze_symbols(vectors, table, mode=mode)
+    vectors = features.feature_vectors(_feature_table(spark, tables_dir))
+    results = analysis.analyze_symbols(vectors, mode=mode)
     return analysis.with_names(results, _universe(spark, tables_dir))
 
 

@@ -3,7 +3,10 @@
 Each provider delivers JSON of its own shape. Parsing keeps every numeric field as text
 first (the JSON reader hands back the literal for any token under a string schema) and
 converts with ``try_cast``, so one malformed value nulls that value and never fails the job.
-Only the payloads that survive the freshness selection are parsed.
+Only the payloads that survive the freshness selection are parsed, and each only once: the
+arrays are exploded with the ``_outer`` generators and empty results dropped afterwards,
+because a plain ``explode`` lets the optimizer infer a ``size(from_json(...)) > 0`` filter
+and push it below the selection join, which would parse every payload twice.
 """
 
 from __future__ import annotations
@@ -78,8 +81,8 @@ def bars_from_fmp(payloads: DataFrame) -> DataFrame:
         "symbol", "payload_id", F.from_json("payload", FMP_SCHEMA).historical.alias("h")
     ).withColumn("has_close", F.exists("h", lambda r: r.close.isNotNull()))
     recs = parsed.select(
-        "symbol", "payload_id", "has_close", F.posexplode("h").alias("pos", "r")
-    ).select(
+        "symbol", "payload_id", "has_close", F.posexplode_outer("h").alias("pos", "r")
+    ).filter(F.col("pos").isNotNull()).select(
         "symbol",
         "payload_id",
         "pos",
@@ -93,16 +96,12 @@ def bars_from_fmp(payloads: DataFrame) -> DataFrame:
         to_double(F.col("r.adjClose")).alias("adj_close"),
         to_double(F.col("r.volume")).alias("volume"),
     ).filter(F.col("date").isNotNull())
-    first = F.min_by(
-        F.struct("open", "high", "low", "close", "adj_close", "volume"), F.col("pos")
-    )
+    # Positions are unique within a payload, so per-column min_by takes one record's values.
+    values = ["open", "high", "low", "close", "adj_close", "volume"]
     return (
         recs.groupBy("symbol", "date", "payload_id")
-        .agg(first.alias("b"))
-        .select(
-            "symbol", "date", "b.open", "b.high", "b.low", "b.close", "b.adj_close", "b.volume",
-            F.lit("fmp").alias("provider"), "payload_id",
-        )
+        .agg(*[F.min_by(c, "pos").alias(c) for c in values])
+        .select("symbol", "date", *values, F.lit("fmp").alias("provider"), "payload_id")
     )
 
 
@@ -112,7 +111,7 @@ def bars_from_av(payloads: DataFrame) -> DataFrame:
     series = p.select(
         "symbol", "payload_id", F.from_json("payload", AV_SCHEMA)["Time Series (Daily)"].alias("ts")
     )
-    days = series.select("symbol", "payload_id", F.explode("ts").alias("k", "fields")).select(
+    days = series.select("symbol", "payload_id", F.explode_outer("ts").alias("k", "fields")).select(
         "symbol",
         "payload_id",
         F.col("k").try_cast("date").alias("date"),
@@ -151,9 +150,9 @@ def articles_from_payloads(p: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         "provider",
         "payload_id",
         *[F.col(c).alias(f"_k_{c}") for c in keep],
-        F.posexplode(F.from_json("payload", ARTICLES_SCHEMA).articles).alias("i", "r"),
+        F.posexplode_outer(F.from_json("payload", ARTICLES_SCHEMA).articles).alias("i", "r"),
     )
-    return items.select(
+    return items.filter(F.col("i").isNotNull()).select(
         "symbol",
         "provider",
         _item_id(F.col("r.url"), F.col("payload_id"), F.col("i")).alias("item_id"),
@@ -172,9 +171,9 @@ def finnhub_from_payloads(p: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         "symbol",
         "payload_id",
         *[F.col(c).alias(f"_k_{c}") for c in keep],
-        F.posexplode(F.from_json("payload", FINNHUB_SCHEMA)).alias("i", "r"),
+        F.posexplode_outer(F.from_json("payload", FINNHUB_SCHEMA)).alias("i", "r"),
     )
-    return items.select(
+    return items.filter(F.col("i").isNotNull()).select(
         "symbol",
         F.lit("finnhub").alias("provider"),
         _item_id(F.col("r.url"), F.col("payload_id"), F.col("i")).alias("item_id"),
@@ -205,7 +204,7 @@ def posts_from_payloads(social: DataFrame) -> DataFrame:
         strip_space(F.col("symbol")).alias("symbol"),
         "payload_id",
         "fetched_at",
-        F.explode(F.from_json("payload", SOCIAL_SCHEMA).data).alias("r"),
+        F.explode_outer(F.from_json("payload", SOCIAL_SCHEMA).data).alias("r"),
     )
     created = _utc_timestamp(F.col("r.created_at"))
     return rows.select(

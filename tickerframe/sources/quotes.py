@@ -36,25 +36,23 @@ def bars_from_quotes(
     """One bar per (symbol, date): the row of the newest load.
 
     The day filter is applied to the raw table first so it reaches the Parquet scan.
-    ``max_by`` is a partial aggregate, so a heavily re-loaded symbol is combined map-side
-    before the shuffle and exact duplicate rows cost nothing extra.
+    Each price is its own ``max_by(value, fetched_at)``: rows of one (symbol, day) that tie
+    on ``fetched_at`` are copies of one load, so the columns always come from the same load,
+    and with primitive buffers the aggregate is a hash aggregate with a map-side partial
+    step, so a heavily re-loaded symbol is combined before the shuffle.
     """
     if start is not None:
         quotes = quotes.filter(F.col("day") >= F.lit(start).cast("date"))
     if end is not None:
         quotes = quotes.filter(F.col("day") <= F.lit(end).cast("date"))
     q = normalized_quotes(quotes)
-    newest = F.max_by(F.struct(*PRICE_COLUMNS, "fetched_at"), F.col("fetched_at"))
     return (
         q.groupBy("symbol", "date")
-        .agg(newest.alias("b"))
-        .select(
-            "symbol",
-            "date",
-            *[F.col(f"b.{c}").alias(c) for c in PRICE_COLUMNS],
-            F.lit("primary").alias("provider"),
-            F.col("b.fetched_at").alias("fetched_at"),
+        .agg(
+            *[F.max_by(c, "fetched_at").alias(c) for c in PRICE_COLUMNS],
+            F.max("fetched_at").alias("fetched_at"),
         )
+        .select("symbol", "date", *PRICE_COLUMNS, F.lit("primary").alias("provider"), "fetched_at")
     )
 
 
