@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.sources.payloads import bars_from_av, bars_from_fmp
 from tickerframe.sources.quotes import PRICE_COLUMNS, bars_from_quotes, normalized_quotes
-from tickerframe.session import checkpointed
+from tickerframe.session import written
 
 PRICE_BAR_COLUMNS = ["symbol", "date", *PRICE_COLUMNS, "provider"]
 DEFAULT_PERIOD_DAYS = 730
@@ -45,9 +45,10 @@ def land_price_bars(
     """
     cand = price_candidates(quotes, payloads)
     if end is None:
-        # The default end needs every provider's dates first; checkpointing the parsed
-        # candidates (bars-sized, far smaller than the raw payloads) parses the JSON once.
-        cand = checkpointed(cand)
+        # The default end needs every provider's dates first; writing the parsed candidates
+        # (bars-sized, far smaller than the raw payloads) parses the JSON once, and the
+        # columnar copy lets the period filter below reach its scan.
+        cand = written(cand, "price_candidates")
         end_col = F.lit(cand.agg(F.max("date")).first()[0]).cast("date")
     else:
         end_col = F.lit(end).cast("date")

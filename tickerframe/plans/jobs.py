@@ -424,11 +424,13 @@ def price_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- feature table and the full analysis ----------------------------------------------------
 
 
-def _feature_table(spark: SparkSession, tables_dir: str, causal: bool = False) -> DataFrame:
+def _feature_table(
+    spark: SparkSession, tables_dir: str, causal: bool = False, bars: DataFrame | None = None
+) -> DataFrame:
     from tickerframe.plans import features
 
     return features.build_feature_table(
-        _bars(spark, tables_dir),
+        _bars(spark, tables_dir) if bars is None else bars,
         news_daily(spark, tables_dir),
         posts_daily(spark, tables_dir),
         macro_daily_causal(spark, tables_dir) if causal else macro_daily(spark, tables_dir),
@@ -446,10 +448,12 @@ def feature_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.feature_select(_feature_table(spark, tables_dir))
 
 
-def analyze_symbols(spark: SparkSession, tables_dir: str, mode: str = "single") -> DataFrame:
+def analyze_symbols(
+    spark: SparkSession, tables_dir: str, mode: str = "single", bars: DataFrame | None = None
+) -> DataFrame:
     from tickerframe.plans import analysis, features
 
-    vectors = features.feature_vectors(_feature_table(spark, tables_dir))
+    vectors = features.feature_vectors(_feature_table(spark, tables_dir, bars=bars))
     results = analysis.analyze_symbols(vectors, mode=mode)
     return analysis.with_names(results, _universe(spark, tables_dir))
 
@@ -469,7 +473,8 @@ def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") ->
     from tickerframe.session import output_root
 
     universe_df = _universe(spark, tables_dir)
-    results = analyze_symbols(spark, tables_dir, mode=mode).filter(F.col("return_pct").isNotNull())
+    bars = _bars(spark, tables_dir)
+    results = analyze_symbols(spark, tables_dir, mode=mode, bars=bars).filter(F.col("return_pct").isNotNull())
     results = checkpointed(results.join(universe_df.select("symbol").distinct(), "symbol", "left_semi"))
     ranked = ranking.top_returns(results.select("symbol", "current_price", "return_pct"), universe_df)
     metrics = results.select(
@@ -486,7 +491,7 @@ def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") ->
         "summary": ranking.summary_table(ranked),
         "detail": ranking.detail_table(ranked, metrics),
         "price_path": analysis.price_path(
-            _bars(spark, tables_dir).join(ranked.select("symbol"), "symbol", "left_semi"),
+            bars.join(ranked.select("symbol"), "symbol", "left_semi"),
             forecast.join(ranked.select("symbol"), "symbol", "left_semi"),
         ),
     }

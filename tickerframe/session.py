@@ -61,6 +61,18 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
+def written(df, name: str):
+    """Write ``df`` as Parquet to a fresh folder under the output root and read it back.
+
+    Cuts lineage like :func:`checkpointed`, but the copy is columnar: later reads prune
+    columns and push filters into the scan, which an RDD checkpoint cannot do.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def source_output(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder for the output of job ``name`` over the landed tables at ``source``.
 
