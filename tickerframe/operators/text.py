@@ -4,8 +4,8 @@ Sentiment follows the lexicon-and-rules scheme of Hutto and Gilbert (ICWSM 2014)
 valences from a caller-supplied lexicon, a degree word ("booster") just before a word
 shifts it away from zero, a negation among the three tokens before it flips and damps it
 by 0.74, and the sum S is normalised to S / sqrt(S^2 + 15). Scoring is a token explode,
-a lexicon join, three lags and a grouped sum, all keyed by the text, so texts are scored
-in parallel with no Python in the path.
+a lexicon join and a per-text collection of the lexicon hits, on which the look-back rules
+are array expressions, so texts are scored in parallel with no Python in the path.
 """
 
 from __future__ import annotations
@@ -84,27 +84,51 @@ def event_flags(news: DataFrame) -> DataFrame:
     return news.select("symbol", "item_id", *event_flag_columns(F.col("headline")))
 
 
+def lexicon_by_token(lexicon: DataFrame) -> DataFrame:
+    """One ``(token, lex_kind, lex_valence)`` row per lower-cased token.
+
+    Entries that differ only in case keep the one whose original spelling sorts first, so
+    the join below never repeats a text position.
+    """
+    entry = F.min_by(F.struct(F.col("kind").alias("lex_kind"), F.col("valence").alias("lex_valence")), F.col("token"))
+    return lexicon.groupBy(F.lower("token").alias("token")).agg(entry.alias("e")).select("token", "e.*")
+
+
 def score_texts(texts: DataFrame, lexicon: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
-    """Compound lexicon sentiment in [-1, 1] per text; texts with no lexicon word score 0."""
+    """Compound lexicon sentiment in [-1, 1] per text; texts with no lexicon word score 0.
+
+    Tokens are exploded and joined to the lexicon, and only the hits ``(pos, kind, valence)``
+    are collected back per text. A text's tokens stay in the partition of its row, so the
+    collection is combined map-side and the shuffle carries one short row per text rather
+    than every token. The rules look back one to three token positions; with the hits sorted
+    by position those are at most the three hits before, read by index.
+    """
     tok = texts.select(*id_cols, F.posexplode_outer(tokens(F.col(text_col))).alias("pos", "token"))
-    lex = lexicon.select(
-        F.lower("token").alias("token"), F.col("kind").alias("lex_kind"), F.col("valence").alias("lex_valence")
-    )
-    j = tok.join(lex, "token", "left")
-    w = Window.partitionBy(*id_cols).orderBy("pos")
-    prev = [F.lag("lex_kind", i).over(w) for i in (1, 2, 3)]
-    boost = F.when(prev[0] == "booster", F.lag("lex_valence", 1).over(w))
-    negated = F.coalesce(prev[0] == "negation", F.lit(False)) | F.coalesce(
-        prev[1] == "negation", F.lit(False)
-    ) | F.coalesce(prev[2] == "negation", F.lit(False))
-    v = F.when(F.col("lex_kind") == "word", F.col("lex_valence"))
-    v = v + F.coalesce(boost * F.signum(v), F.lit(0.0))
-    v = F.when(negated, F.lit(NEGATION_SCALE) * v).otherwise(v)
-    scored = j.withColumn("v", v)
-    s = F.coalesce(F.sum("v"), F.lit(0.0))
-    return scored.groupBy(*id_cols).agg(
-        (s / F.sqrt(s * s + F.lit(NORMALIZE_ALPHA))).alias("score")
-    )
+    j = tok.join(lexicon_by_token(lexicon), "token", "left")
+    hit = F.when(F.col("lex_kind").isNotNull(), F.struct("pos", "lex_kind", "lex_valence"))
+    hits = j.groupBy(*id_cols).agg(F.array_sort(F.collect_list(hit)).alias("h"))
+
+    def valence(x, i):
+        def back(k):
+            return F.get(F.col("h"), i - k)
+
+        prev1 = back(1)
+        boost = F.when(
+            (prev1["pos"] == x["pos"] - 1) & (prev1["lex_kind"] == "booster"), prev1["lex_valence"]
+        )
+        negated = F.lit(False)
+        for k in (1, 2, 3):
+            p = back(k)
+            negated = negated | F.coalesce(
+                (p["pos"] >= x["pos"] - 3) & (p["lex_kind"] == "negation"), F.lit(False)
+            )
+        v = F.when(x["lex_kind"] == "word", x["lex_valence"])
+        v = v + F.coalesce(boost * F.signum(v), F.lit(0.0))
+        return F.when(negated, F.lit(NEGATION_SCALE) * v).otherwise(v)
+
+    values = F.transform(F.col("h"), valence)
+    s = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
+    return hits.select(*id_cols, (s / F.sqrt(s * s + F.lit(NORMALIZE_ALPHA))).alias("score"))
 
 
 def land_social_posts(
