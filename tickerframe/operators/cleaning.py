@@ -8,7 +8,7 @@ which Spark would recompute for every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.sources.quotes import PRICE_COLUMNS
@@ -21,12 +21,12 @@ def fill_forward_back(
     df: DataFrame, columns: list[str], key: str = "symbol", order: str = "date"
 ) -> DataFrame:
     """Each null takes the latest earlier non-null value of its column, else the earliest later one."""
-    w = Window.partitionBy(key).orderBy(order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One SQL expression per column keeps planning cheap for wide tables.
+    spec = f"PARTITION BY `{key}` ORDER BY `{order}`"
+    upto = f"OVER ({spec} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    whole = f"OVER ({spec} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     filled = {
-        c: F.coalesce(F.last(c, ignorenulls=True).over(upto), F.first(c, ignorenulls=True).over(whole))
-        for c in columns
+        c: F.expr(f"coalesce(last(`{c}`, true) {upto}, first(`{c}`, true) {whole})") for c in columns
     }
     return df.withColumns(filled)
 
