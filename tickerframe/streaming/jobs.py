@@ -114,3 +114,14 @@ def stream_news_items(spark: SparkSession, source: str, schema, table: str, chec
     return read_table(spark, table).select(
         "symbol", "provider", "item_id", "date", "headline", "summary", "url", "source"
     )
+
+
+def _latest_bar_sql() -> str:
+    from tickerframe.sources.quotes import BARS_FROM_QUOTES_SQL
+
+    return f"SELECT * EXCLUDE (provider, fetched_at), fetched_at FROM ({BARS_FROM_QUOTES_SQL})"
+
+
+# Reference statement in DuckDB SQL over the landed ``quotes`` table: once the stream has
+# consumed every quote file, the latest-bar table equals the newest load's bar per key.
+STREAM_BAR_UPSERT_SQL = _latest_bar_sql()

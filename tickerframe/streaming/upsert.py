@@ -37,3 +37,14 @@ def stored_bars(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table).select(
         "symbol", "date", *PRICE_COLUMNS, F.col("fetched_at").alias("updated_at")
     )
+
+
+def _upsert_sql() -> str:
+    from tickerframe.sources.quotes import BARS_FROM_QUOTES_SQL
+
+    return f"SELECT * EXCLUDE (provider, fetched_at), fetched_at AS updated_at FROM ({BARS_FROM_QUOTES_SQL})"
+
+
+# Reference statement in DuckDB SQL over the landed ``quotes`` table: after every load is
+# applied, the stored table holds each (symbol, date)'s bar from its newest load.
+UPSERT_PRICE_BARS_SQL = _upsert_sql()
