@@ -46,6 +46,19 @@ POST_COLUMNS = [
 ]
 
 
+def newest_key() -> Column:
+    """One number ordering payloads by ``fetched_at``, then ``payload_id``.
+
+    It is the fetch time in microseconds times 10^19 plus the id, as DECIMAL(38,0): any id
+    is smaller than 10^19 in magnitude, so the fetch time decides first, and the product
+    stays below 10^38 for every timestamp. Unlike a struct, the number keeps ``max_by`` a
+    hash aggregate with a map-side partial step.
+    """
+    shift = F.expr("CAST(10000000000000000000 AS DECIMAL(38,0))")
+    micros = F.unix_micros(F.col("fetched_at")).cast("decimal(38,0)")
+    return (micros * shift + F.col("payload_id").cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def latest_payloads(payloads: DataFrame, providers: list[str], by_provider: bool) -> DataFrame:
     """The newest payload per symbol (or per provider and symbol) of the given providers.
 
@@ -57,9 +70,7 @@ def latest_payloads(payloads: DataFrame, providers: list[str], by_provider: bool
         "symbol", strip_space(F.col("symbol"))
     )
     keys = ["provider", "symbol"] if by_provider else ["symbol"]
-    winners = src.groupBy(*keys).agg(
-        F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")
-    )
+    winners = src.groupBy(*keys).agg(F.max_by("payload_id", newest_key()).alias("payload_id"))
     return src.join(winners.select("payload_id"), "payload_id", "left_semi")
 
 
