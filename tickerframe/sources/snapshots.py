@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerframe.sources.payloads import newest_key
+
 TEXT_PROVIDERS = ["finnhub", "newsapi", "gnews", "social"]
 MAX_AGE_HOURS = 24.0
 
@@ -23,10 +25,14 @@ def _newest_per_request(payloads: DataFrame, as_of) -> tuple[DataFrame, DataFram
     newest = (
         text.filter(F.col("fetched_at") <= as_of_c)
         .groupBy("provider", "symbol", "page")
-        .agg(F.max_by(F.struct("payload_id", "fetched_at"), F.struct("fetched_at", "payload_id")).alias("p"))
+        .agg(
+            # The winner's fetch time is the greatest one; both aggregates are hash aggregates.
+            F.max_by("payload_id", newest_key()).alias("payload_id"),
+            F.max("fetched_at").alias("fetched_at"),
+        )
         .select(
-            "provider", "symbol", "page", "p.payload_id", "p.fetched_at",
-            ((F.unix_micros(as_of_c) - F.unix_micros(F.col("p.fetched_at"))) / F.lit(3.6e9)).alias(
+            "provider", "symbol", "page", "payload_id", "fetched_at",
+            ((F.unix_micros(as_of_c) - F.unix_micros(F.col("fetched_at"))) / F.lit(3.6e9)).alias(
                 "age_hours"
             ),
         )
