@@ -170,22 +170,16 @@ def pack(
     return elites.join(best, ["_block", "_island"]).groupBy("_block").applyInArrow(place, out)
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = 2048, with_ids: bool = False
-) -> DataFrame:
-    """The token pieces of every text: ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked, ``ids``.
+def cut_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = 2048) -> DataFrame:
+    """The token pieces of every text: ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
     A text's ids end with id 0, so an empty or null text has one. Only a text of more than
     ``capacity`` ids is cut. The other columns of ``docs`` are repeated for each piece; those
     with the names of the results are replaced.
     """
-    made = dict(PIECE_COLUMNS) | ({"ids": pa.list_(pa.uint32())} if with_ids else {})
-    carried = [f for f in docs.schema if f.name != text and f.name.lower() not in (*PIECE_COLUMNS, "ids")]
+    carried = [f for f in docs.schema if f.name != text and f.name.lower() not in PIECE_COLUMNS]
     kinds = {"piece": IntegerType(), "start": LongType(), "length": LongType(), "ids_crc32": LongType()}
     schema = StructType(carried + [StructField(c, t) for c, t in kinds.items()])
-    if with_ids:
-        schema = schema.add("ids", "array<int>")
-        made["ids"] = pa.list_(pa.int32())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer)
@@ -195,12 +189,11 @@ def cut_pieces(
                 ids = words.text(value.as_py()) + b"\0\0\0\0"
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    row = [piece, at // 4, len(part) // 4, zlib.crc32(part)]
-                    rows.append(row + [np.frombuffer(part, dtype="<i4")] * with_ids)
+                    rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
                     source.append(i)
             kept = batch.take(pa.array(source, type=pa.int64())).columns[1:]
-            found = list(zip(*rows, strict=True)) or [()] * len(made)
-            new = [pa.array(x, kind) for x, kind in zip(found, made.values(), strict=True)]
+            found = list(zip(*rows, strict=True)) or [()] * len(PIECE_COLUMNS)
+            new = [pa.array(x, kind) for x, kind in zip(found, PIECE_COLUMNS.values(), strict=True)]
             yield pa.RecordBatch.from_arrays([*kept, *new], names=schema.names)
 
     return docs.select(text, *[f.name for f in carried]).mapInArrow(cut, schema)
