@@ -43,20 +43,21 @@ def text_counts(texts: Iterable[str]) -> Counter[str]:
     return found
 
 
-def log_ratios(toxic: Iterable[str], ordinary: Iterable[str]) -> dict[str, float]:
-    """For each beginning: log of its probability in toxic texts over that in ordinary ones."""
-    counts = [text_counts(toxic), text_counts(ordinary)]
-    totals = [sum(n for g, n in c.items() if len(g) == 1) for c in counts]
+def log_ratios(toxic: Counter[str], ordinary: Counter[str]) -> dict[str, float]:
+    """For each counted beginning: log of its probability in toxic texts over that in ordinary ones."""
+    totals = [sum(n for g, n in c.items() if len(g) == 1) for c in (toxic, ordinary)]
+    if not all(totals):
+        return {"": 0.0}
     # The larger class is scaled down, so that one discount means the same share of both.
-    scale = [min(totals) / max(1, n) for n in totals]
-    classes = [{g: n * s for g, n in c.items()} for c, s in zip(counts, scale, strict=True)]
-    both: dict[str, float] = {"": 2.0 * min(totals)}
+    size = min(totals)
+    classes = [{g: n * size / t for g, n in c.items()} for c, t in zip((toxic, ordinary), totals, strict=True)]
+    both: dict[str, float] = {"": 2.0 * size}
     freed: list[Counter[str]] = [Counter(), Counter()]
     for known, mass in zip(classes, freed, strict=True):
         for g, n in known.items():
             both[g] = both.get(g, 0) + n
             mass[g[:-1]] += min(n, DISCOUNT)
-        known[""] = min(totals)
+        known[""] = size
     ratio = {"": 0.0}
     for g in sorted(both, key=len)[1:]:
         before = g[:-1]
@@ -110,16 +111,17 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit(rows: list[tuple[str, int]]) -> tuple[dict[str, float], np.ndarray]:
     """The log-ratios, and the curve that turns a text's evidence into a probability.
 
-    The curve is fitted on evidence that each half of the texts gets from the other half.
+    The curve is fitted on evidence that each quarter of the texts gets from the others.
     """
+    parts = [[r for own in (0, 1) for r in [r for r in rows if r[1] == own][k::4]] for k in range(4)]
+    counts = [[text_counts(t for t, y in part if y == own) for own in (1, 0)] for part in parts]
 
-    def models(part: list[tuple[str, int]]) -> dict[str, float]:
-        return log_ratios([t for t, y in part if y], [t for t, y in part if not y])
+    def ratios(but: int | None = None) -> dict[str, float]:
+        used = [c for k, c in enumerate(counts) if k != but]
+        return log_ratios(*(sum((c[i] for c in used), Counter()) for i in (0, 1)))
 
-    halves = [[r for r in rows if r[1] == 1], [r for r in rows if r[1] == 0]]
-    halves = [[r for own in halves for r in own[k::2]] for k in (0, 1)]
-    x = np.concatenate([Evidence(models(halves[1 - k])).texts(t for t, _ in halves[k]) for k in (0, 1)])
-    return models(rows), fit_logistic(x, np.array([y for half in halves for _, y in half]))
+    x = np.concatenate([Evidence(ratios(but=k)).texts(t for t, _ in part) for k, part in enumerate(parts)])
+    return ratios(), fit_logistic(x, np.array([y for part in parts for _, y in part]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, text: str = "text", most: int = 2000) -> Column:
