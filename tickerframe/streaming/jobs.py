@@ -17,12 +17,15 @@ from tickerframe.sources.payloads import (
     posts_from_payloads,
 )
 from tickerframe.sources.quotes import PRICE_COLUMNS, normalized_quotes
-from tickerframe.streaming.merge import merge_latest, read_table
+from tickerframe.streaming.merge import has_table, latest_rows, merge_latest
 
 NEWS_PROVIDERS = ["finnhub", "newsapi", "gnews"]
+NEWEST = ["fetched_at", "payload_id"]
 
 
-def _run(stream: DataFrame, handle, checkpoint: str, max_files: int | None = None) -> None:
+def _run(stream: DataFrame, handle, table: str, checkpoint: str) -> None:
+    if not has_table(stream.sparkSession, table):  # a source without rows still gives a table
+        handle(stream.sparkSession.createDataFrame([], stream.schema), -1)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
@@ -61,8 +64,8 @@ def bar_upsert_batch(spark: SparkSession, table: str):
 
 def stream_bar_upsert(spark: SparkSession, source: str, schema, table: str, checkpoint: str, max_files=None) -> DataFrame:
     """Keep the newest bar per (symbol, date) as quote loads arrive; returns the stored table."""
-    _run(file_stream(spark, source, schema, max_files), bar_upsert_batch(spark, table), checkpoint)
-    return read_table(spark, table).select("symbol", "date", *PRICE_COLUMNS, "fetched_at")
+    _run(file_stream(spark, source, schema, max_files), bar_upsert_batch(spark, table), table, checkpoint)
+    return latest_rows(spark, table, ["symbol", "date"], ["fetched_at"]).select("symbol", "date", *PRICE_COLUMNS, "fetched_at")
 
 
 # ---- post counts ---------------------------------------------------------------------
@@ -74,7 +77,7 @@ def post_batch(spark: SparkSession, posts_table: str):
         posts = posts_from_payloads(social).select(
             "symbol", "post_id", "date", "likes", "retweets", "fetched_at", "payload_id"
         )
-        merge_latest(spark, posts, posts_table, ["symbol", "post_id"], ["fetched_at", "payload_id"])
+        merge_latest(spark, posts, posts_table, ["symbol", "post_id"], NEWEST)
 
     return handle
 
@@ -89,8 +92,8 @@ def daily_post_counts(posts: DataFrame) -> DataFrame:
 
 def stream_post_counts(spark: SparkSession, source: str, schema, posts_table: str, checkpoint: str, max_files=None) -> DataFrame:
     """Daily post counts and engagement, each post counted once with its newest delivery."""
-    _run(file_stream(spark, source, schema, max_files), post_batch(spark, posts_table), checkpoint)
-    return daily_post_counts(read_table(spark, posts_table))
+    _run(file_stream(spark, source, schema, max_files), post_batch(spark, posts_table), posts_table, checkpoint)
+    return daily_post_counts(latest_rows(spark, posts_table, ["symbol", "post_id"], NEWEST))
 
 
 # ---- news items ----------------------------------------------------------------------
@@ -103,15 +106,15 @@ def news_batch(spark: SparkSession, table: str):
         items = finnhub_from_payloads(p.filter(F.col("provider") == "finnhub"), keep).unionByName(
             articles_from_payloads(p.filter(F.col("provider") != "finnhub"), keep)
         )
-        merge_latest(spark, items, table, ["symbol", "item_id"], ["fetched_at", "payload_id"])
+        merge_latest(spark, items, table, ["symbol", "item_id"], NEWEST)
 
     return handle
 
 
 def stream_news_items(spark: SparkSession, source: str, schema, table: str, checkpoint: str, max_files=None) -> DataFrame:
     """De-duplicated news items: per (symbol, item_id) the copy from the newest payload."""
-    _run(file_stream(spark, source, schema, max_files), news_batch(spark, table), checkpoint)
-    return read_table(spark, table).select(
+    _run(file_stream(spark, source, schema, max_files), news_batch(spark, table), table, checkpoint)
+    return latest_rows(spark, table, ["symbol", "item_id"], NEWEST).select(
         "symbol", "provider", "item_id", "date", "headline", "summary", "url", "source"
     )
 

@@ -1,34 +1,30 @@
-"""Idempotent "keep the newest row per key" merges into a stored Parquet table.
-
-The stored table is bucketed by a hash of the symbol into a fixed number of partition
-folders. A merge reads only the buckets its update touches, keeps per key the row with the
-greatest ordering value, and overwrites just those buckets (dynamic partition overwrite).
-Because "newest wins" is associative, commutative and idempotent, a batch that is applied
-twice, split differently, or re-run after a crash leaves the same table, which is what
-makes the streaming jobs below exactly-once on restart.
+"""Stored tables that hold the newest row per key and survive a stop at any point.
+
+A merge appends its rows as new files and never changes older ones; a read picks the newest
+row per key. "Newest wins" is associative and idempotent, so a batch that is applied twice, split
+differently or re-run after a crash leaves the same table, which is what makes the streaming
+jobs exactly-once on restart. When many files have gathered, their newest rows are written
+to a folder of the next generation, which counts from the moment it is complete. Folders of
+earlier generations are left in place.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tickerframe.session import checkpointed
 
-BUCKETS = 64
-BUCKET_COL = "bucket"
+MOST_FILES = 2000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _listed(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if there is no such folder."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(p) and len(fs.listStatus(p)) > 0
-    )
-
-
-def with_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"))
+    return [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def newest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -38,37 +34,30 @@ def newest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return rows.groupBy(*keys).agg(best.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+def _generation(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and folder of the newest complete generation."""
+    found = [(int(m[1]), f"{path}/{name}") for name in _listed(spark, path) if (m := re.match(r"generation-(\d+)", name))]
+    return next((g for g in sorted(found, reverse=True) if "_SUCCESS" in _listed(spark, g[1])), None)
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    return _generation(spark, path) is not None
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str], order: list[str]) -> DataFrame:
+    """The stored table: the newest row per key."""
+    found = _generation(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no table was stored at {path}")
+    return newest_per_key(spark.read.parquet(found[1]), keys, order)
 
 
 def merge_latest(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    order: list[str],
-    buckets: int = BUCKETS,
-) -> int:
-    """Merge ``updates`` into the table at ``path``; returns the number of buckets rewritten."""
-    upd = with_bucket(newest_per_key(updates, keys, order), buckets)
-    touched = [r[0] for r in upd.select(BUCKET_COL).distinct().collect()]  # at most ``buckets`` ints
-    if not touched:
-        return 0
-    current = read_table(spark, path)
-    if current is not None:
-        current = current.filter(F.col(BUCKET_COL).isin(touched)).select(*upd.columns)
-        merged = newest_per_key(current.unionByName(upd).drop(BUCKET_COL), keys, order)
-        merged = with_bucket(merged, buckets)
-    else:
-        merged = upd
-    # Cut the lineage to the files being replaced before overwriting them.
-    merged = checkpointed(merged)
-    (
-        merged.repartition(BUCKET_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(path)
-    )
-    return len(touched)
+    spark: SparkSession, updates: DataFrame, path: str, keys: list[str], order: list[str], most_files: int = MOST_FILES
+) -> None:
+    """Merge ``updates`` into the table at ``path``; an empty update still makes an empty table."""
+    number, folder = _generation(spark, path) or (0, f"{path}/generation-0")
+    newest_per_key(updates, keys, order).write.mode("append").parquet(folder)
+    if len(_listed(spark, folder)) > most_files:
+        following = f"{path}/generation-{number + 1}-{uuid.uuid4().hex[:8]}"
+        latest_rows(spark, path, keys, order).write.parquet(following)

@@ -13,28 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.sources.quotes import PRICE_COLUMNS, normalized_quotes
-from tickerframe.streaming.merge import merge_latest, read_table
 from tickerframe.session import checkpointed
+from tickerframe.streaming.merge import has_table, latest_rows, merge_latest
 
-LOG_SCHEMA = "symbol string, fetched_at timestamp, applied_at timestamp"
+LOAD, BAR = ["symbol", "fetched_at"], ["symbol", "date"]
 
 
 def apply_loads(spark: SparkSession, quotes: DataFrame, table: str, log: str) -> DataFrame:
     """Merge every unapplied load of ``quotes`` into ``table``; returns the stored bars."""
     rows = normalized_quotes(quotes)
     loads = rows.select("symbol", "fetched_at").distinct()
-    applied = read_table(spark, log)
-    if applied is not None:
-        loads = loads.join(applied.select("symbol", "fetched_at"), ["symbol", "fetched_at"], "left_anti")
+    if has_table(spark, log):
+        loads = loads.join(latest_rows(spark, log, LOAD, ["applied_at"]), LOAD, "left_anti")
     loads = checkpointed(loads)
-    new_rows = rows.join(loads, ["symbol", "fetched_at"], "left_semi")
-    merge_latest(spark, new_rows, table, ["symbol", "date"], ["fetched_at"])
-    loads.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(log)
+    new_rows = rows.join(loads, LOAD, "left_semi")
+    merge_latest(spark, new_rows, table, BAR, ["fetched_at"])
+    merge_latest(spark, loads.withColumn("applied_at", F.current_timestamp()), log, LOAD, ["applied_at"])
     return stored_bars(spark, table)
 
 
 def stored_bars(spark: SparkSession, table: str) -> DataFrame:
-    return read_table(spark, table).select(
+    return latest_rows(spark, table, BAR, ["fetched_at"]).select(
         "symbol", "date", *PRICE_COLUMNS, F.col("fetched_at").alias("updated_at")
     )
 
