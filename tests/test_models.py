@@ -34,7 +34,7 @@ def model_inputs(spark):
     fit = samples.minmax_fit(rows)
     vectors = samples.scaled_vectors(rows, fit)
     smp = samples.lookback_samples(vectors)
-    split = samples.chrono_split(smp)
+    split = samples.chrono_split(vectors)
     return bars, rows, fit, vectors, smp, split
 
 
@@ -72,7 +72,7 @@ def test_ridge_matches_numpy_and_forecast_recursion(model_inputs):
     assert m["LONG"].intercept == pytest.approx(beta[0], rel=1e-6, abs=1e-8)
     assert np.allclose(m["LONG"].coef, beta[1:], rtol=1e-5, atol=1e-7)
 
-    fc = linear.forecast_recursive(smp, rows, linear.train_linear(vectors, split), fit, horizon=5)
+    fc = linear.forecast_recursive(vectors, rows, linear.train_linear(vectors, split), fit, horizon=5)
     got = [r.price for r in fc.filter("symbol = 'LONG'").orderBy("step").collect()]
     lo, hi = V[:, 0].min(), V[:, 0].max()
     close = np.array([r.close for r in rows.filter("symbol = 'LONG'").orderBy("date").collect()])
@@ -91,7 +91,7 @@ def test_ridge_matches_numpy_and_forecast_recursion(model_inputs):
 def test_score_holdout_in_price_units(model_inputs):
     bars, rows, fit, vectors, smp, split = model_inputs
     models = linear.train_linear(vectors, split)
-    got = {r.symbol: r for r in linear.score_holdout(smp, split, models, fit).collect()}
+    got = {r.symbol: r for r in linear.score_holdout(samples.holdout_samples(vectors), models, fit).collect()}
     m = {r.symbol: r for r in models.collect()}["LONG"]
     V = np.array([r.v for r in vectors.filter("symbol = 'LONG'").orderBy("date").collect()])
     X, y = linear.windows(V, L)
@@ -113,11 +113,11 @@ def test_ensemble_store_round_trip_and_failures(spark, model_inputs, tmp_path):
     path = str(tmp_path / "store")
     ensemble.store_models(models, fit, path)
     reloaded, scalers = ensemble.load_models(spark, path)
-    check = ensemble.round_trip_check(models, reloaded, smp).collect()
+    check = ensemble.round_trip_check(models, reloaded, samples.latest_samples(vectors)).collect()
     assert check and all(r.same for r in check)
     hist = ensemble.training_history(models).filter("member = 'gd_window' AND symbol = 'LONG'").collect()
     assert len(hist) >= 1 and sum(r.is_best for r in hist) == 1
-    fc = ensemble.forecast_ensemble(models, smp, rows, fit, horizon=3).filter("symbol = 'LONG'").collect()
+    fc = ensemble.forecast_ensemble(models, vectors, rows, fit, horizon=3).filter("symbol = 'LONG'").collect()
     assert [r.step for r in sorted(fc, key=lambda r: r.step)] == [1, 2, 3]
     assert all(r.members == 4 and r.std >= 0 for r in fc)
 
@@ -139,3 +139,11 @@ def test_recursive_mean_feeds_back():
     means, stds, counts = estimators.recursive_forecast(members, seed, 2)
     # Step 1: drift 0.1, ar1 0.0 -> mean 0.05, deviation 0.05; step 2 starts from 0.05.
     assert means == pytest.approx([0.05, 0.1]) and stds == pytest.approx([0.05, 0.05]) and counts == [2, 2]
+
+
+def test_non_finite_prediction_keeps_all_steps(spark, model_inputs):
+    bars, rows, fit, vectors, smp, split = model_inputs
+    schema = "symbol string, intercept double, coef array<double>"
+    models = spark.createDataFrame([("LONG", 1e308, [1e308] * (L * 5))], schema)
+    got = linear.forecast_recursive(vectors, rows, models, fit, horizon=4).orderBy("step").collect()
+    assert [r.step for r in got] == [1, 2, 3, 4] and all(r.price is None for r in got)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Characters kept by the cleaner: Unicode letters, digits, underscore and white space.
 _NOT_WORD_OR_SPACE = r"(?U)[^\p{L}\p{N}_\s]"
 
-# Characters a token keeps at its edges: letters, digits, emoji (symbol characters and their
+# Characters a token keeps at its edges: letters, digits, emoji (with their skin tones,
 # joiners and variation selectors) and apostrophes.
-_TOKEN_EDGE = r"[^\p{L}\p{N}\p{So}\p{Sk}\x{200D}\x{FE0F}'\x{2019}]"
+_TOKEN_EDGE = r"[^\p{L}\p{N}\x{2300}-\x{23FF}\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{1F000}-\x{1FAFF}\x{200D}\x{FE0F}'\x{2019}]"
 _TOKEN_TRIM = rf"^{_TOKEN_EDGE}+|{_TOKEN_EDGE}+$"
 
 # Event keywords matched as case-insensitive substrings of the raw headline, with no word

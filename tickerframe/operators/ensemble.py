@@ -133,7 +133,7 @@ def _forecast_rows(horizon: int):
 
 
 def forecast_ensemble(
-    models: DataFrame, samples: DataFrame, bars: DataFrame, fit: DataFrame, horizon: int = HORIZON
+    models: DataFrame, vectors: DataFrame, bars: DataFrame, fit: DataFrame, horizon: int = HORIZON
 ) -> DataFrame:
     """Recursive forecast feeding the members' mean back; mean and population deviation per step.
 
@@ -143,7 +143,7 @@ def forecast_ensemble(
     """
     ok = models.filter(F.col("status") == "ok")
     grouped = ok.groupBy("symbol").agg(F.collect_list(F.struct("member", "params")).alias("members"))
-    j = grouped.join(seeds(samples, bars), "symbol").join(close_scaler(fit), "symbol")
+    j = grouped.join(seeds(vectors, bars), "symbol").join(close_scaler(fit), "symbol")
     return j.mapInPandas(_forecast_rows(horizon), FORECAST_SCHEMA)
 
 

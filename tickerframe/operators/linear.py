@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.operators.cleaning import LOOKBACK
 from tickerframe.operators.metrics import regression_metrics
+from tickerframe.operators.samples import latest_samples
 
 RIDGE_PENALTY = 0.001
 HORIZON = 252
@@ -107,10 +108,9 @@ def close_scaler(fit: DataFrame) -> DataFrame:
     )
 
 
-def score_holdout(samples: DataFrame, split: DataFrame, models: DataFrame, fit: DataFrame) -> DataFrame:
+def score_holdout(holdout: DataFrame, models: DataFrame, fit: DataFrame) -> DataFrame:
     """One-step predictions on the test samples, in price units, and their error metrics."""
-    test = samples.join(split.filter(F.col("part") == "test").select("symbol", "date"), ["symbol", "date"])
-    j = test.join(models.select("symbol", "intercept", "coef"), "symbol").join(close_scaler(fit), "symbol")
+    j = holdout.join(models.select("symbol", "intercept", "coef"), "symbol").join(close_scaler(fit), "symbol")
     rows = j.select(
         "symbol",
         "date",
@@ -139,35 +139,31 @@ def _recursive_forecast(horizon: int):
                 last = row.last_date
                 for step in range(1, horizon + 1):
                     p = float(row.intercept + window.ravel() @ w)
-                    if not np.isfinite(p):
-                        break
                     new = window[-1].copy()
                     new[0] = p
                     window = np.vstack([window[1:], new])
-                    out.append(
-                        (row.symbol, step, last + dt.timedelta(days=step), p * row.close_range + row.close_min, 0.0)
-                    )
+                    price = p * row.close_range + row.close_min if np.isfinite(p) else None
+                    out.append((row.symbol, step, last + dt.timedelta(days=step), price, 0.0))
             yield pd.DataFrame(out, columns=["symbol", "step", "date", "price", "std"])
 
     return run
 
 
-def seeds(samples: DataFrame, bars: DataFrame) -> DataFrame:
+def seeds(vectors: DataFrame, bars: DataFrame) -> DataFrame:
     """Per symbol the last sample's window (it omits the last bar) and the last bar date."""
-    last_x = samples.groupBy("symbol").agg(F.max_by("x", "date").alias("x"))
     last_date = bars.groupBy("symbol").agg(F.max("date").alias("last_date"))
-    return last_x.join(last_date, "symbol")
+    return latest_samples(vectors).select("symbol", "x").join(last_date, "symbol")
 
 
 def forecast_recursive(
-    samples: DataFrame, bars: DataFrame, models: DataFrame, fit: DataFrame, horizon: int = HORIZON
+    vectors: DataFrame, bars: DataFrame, models: DataFrame, fit: DataFrame, horizon: int = HORIZON
 ) -> DataFrame:
     """Feed each prediction back as the next close for ``horizon`` steps; other features stay frozen.
 
-    A non-finite prediction ends that symbol's path (the steps so far are kept).
+    From a non-finite prediction on, that symbol's prices are null.
     """
     j = (
-        seeds(samples, bars)
+        seeds(vectors, bars)
         .join(models.select("symbol", "intercept", "coef"), "symbol")
         .join(close_scaler(fit), "symbol")
     )

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.sources.payloads import bars_from_av, bars_from_fmp
 from tickerframe.sources.quotes import PRICE_COLUMNS, bars_from_quotes, normalized_quotes
-from tickerframe.session import written
 
 PRICE_BAR_COLUMNS = ["symbol", "date", *PRICE_COLUMNS, "provider"]
 DEFAULT_PERIOD_DAYS = 730
@@ -30,6 +29,14 @@ def price_candidates(quotes: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+def latest_date(quotes: DataFrame, payloads: DataFrame) -> Column:
+    """The newest bar date of any provider, as a subquery that reads dates only."""
+    dates = normalized_quotes(quotes).select("date")
+    for parsed in (bars_from_fmp(payloads), bars_from_av(payloads)):
+        dates = dates.union(parsed.select("date"))
+    return dates.agg(F.max("date")).scalar()
+
+
 def land_price_bars(
     quotes: DataFrame,
     payloads: DataFrame,
@@ -44,14 +51,7 @@ def land_price_bars(
     period. The choice is a small per-symbol aggregate joined back on the symbol.
     """
     cand = price_candidates(quotes, payloads)
-    if end is None:
-        # The default end needs every provider's dates first; writing the parsed candidates
-        # (bars-sized, far smaller than the raw payloads) parses the JSON once, and the
-        # columnar copy lets the period filter below reach its scan.
-        cand = written(cand, "price_candidates")
-        end_col = F.lit(cand.agg(F.max("date")).first()[0]).cast("date")
-    else:
-        end_col = F.lit(end).cast("date")
+    end_col = F.lit(end).cast("date") if end is not None else latest_date(quotes, payloads)
     start_col = F.lit(start).cast("date") if start is not None else F.date_sub(end_col, period_days)
     in_period = cand.filter(F.col("date").between(start_col, end_col))
     # The usable provider with the smallest priority, per symbol, as a window over the

@@ -9,7 +9,7 @@ and the rest test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.operators.cleaning import LOOKBACK, MIN_ROWS, fill_gaps, history_gate
@@ -96,53 +96,78 @@ def scaled_vectors(rows: DataFrame, fit: DataFrame, features: list[str] = FEATUR
     )
 
 
+def _complete(vectors: DataFrame) -> DataFrame:
+    return vectors.filter(F.forall("v", lambda x: x.isNotNull()))
+
+
+def _numbered(vectors: DataFrame, lookback: int) -> DataFrame:
+    """Complete rows with ``idx``, their sample's number (below 0: too early for one), and ``n`` samples."""
+    w = Window.partitionBy("symbol")
+    return _complete(vectors).withColumns({
+        "idx": (F.row_number().over(w.orderBy("date")) - 1 - lookback).cast("int"),
+        "n": F.count(F.lit(1)).over(w) - lookback,
+    })
+
+
+def _part(ratio: float, lookback: int, min_test: int) -> Column:
+    """``train`` or ``test`` by ``idx`` and ``n``; null where the symbol has too few samples."""
+    n_train = F.floor(F.col("n") * F.lit(ratio))
+    usable = (F.col("idx") >= 0) & (n_train >= lookback) & (F.col("n") - n_train >= min_test)
+    return F.when(usable, F.when(F.col("idx") < n_train, F.lit("train")).otherwise(F.lit("test")))
+
+
+def _window(lookback: int) -> Column:
+    return F.collect_list("v").over(Window.partitionBy("symbol").orderBy("date").rowsBetween(-lookback, -1))
+
+
 def lookback_samples(vectors: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """``symbol, date, x, y``: windows of the previous ``lookback`` vectors, target the scaled close.
 
     Rows with a null listed feature are dropped first. The sliding frame is per symbol, so
     each symbol's series is sorted once and windows are cut in that sort.
     """
-    clean = vectors.filter(F.forall("v", lambda x: x.isNotNull()))
-    w = Window.partitionBy("symbol").orderBy("date")
-    x = F.collect_list("v").over(w.rowsBetween(-lookback, -1))
-    return (
-        clean.select("symbol", "date", x.alias("x"), F.col("v")[0].alias("y"))
-        .filter(F.size("x") == lookback)
+    cut = _complete(vectors).select("symbol", "date", _window(lookback).alias("x"), F.col("v")[0].alias("y"))
+    return cut.filter(F.size("x") == lookback)
+
+
+def holdout_samples(
+    vectors: DataFrame, ratio: float = TRAIN_RATIO, lookback: int = LOOKBACK, min_test: int = MIN_TEST
+) -> DataFrame:
+    """The samples of :func:`lookback_samples` that the split puts into the test set."""
+    cut = _numbered(vectors, lookback).withColumn("x", _window(lookback))
+    return cut.filter(_part(ratio, lookback, min_test) == "test").select("symbol", "date", "x", F.col("v")[0].alias("y"))
+
+
+def latest_samples(vectors: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """``symbol, date, x`` of each symbol's last sample, from its last ``lookback`` + 1 rows only."""
+    newest = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    recent = _complete(vectors).withColumn("back", F.row_number().over(newest)).filter(F.col("back") <= lookback + 1)
+    rows = recent.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", "v"))).alias("rows"))
+    return rows.filter(F.size("rows") == lookback + 1).select(
+        "symbol", F.col("rows")[lookback]["date"].alias("date"), F.slice("rows.v", 1, lookback).alias("x")
     )
 
 
 def chrono_split(
-    samples: DataFrame, ratio: float = TRAIN_RATIO, lookback: int = LOOKBACK, min_test: int = MIN_TEST
+    vectors: DataFrame, ratio: float = TRAIN_RATIO, lookback: int = LOOKBACK, min_test: int = MIN_TEST
 ) -> DataFrame:
     """``symbol, date, part, idx`` for the samples of symbols whose split is usable.
 
-    Only the keys are windowed; the sample arrays are not carried through the sort.
+    A sample is known by its row's number, so no window of features is built.
     """
-    keys = samples.select("symbol", "date")
-    w = Window.partitionBy("symbol").orderBy("date")
-    n = F.count(F.lit(1)).over(Window.partitionBy("symbol"))
-    idx = (F.row_number().over(w) - 1).cast("int")
-    split = keys.select("symbol", "date", idx.alias("idx"), n.alias("n"))
-    n_train = F.floor(F.col("n") * F.lit(ratio))
-    return split.filter((n_train >= lookback) & (F.col("n") - n_train >= min_test)).select(
-        "symbol",
-        "date",
-        F.when(F.col("idx") < n_train, F.lit("train")).otherwise(F.lit("test")).alias("part"),
-        "idx",
-    )
+    rows = _numbered(vectors, lookback).select("symbol", "date", _part(ratio, lookback, min_test).alias("part"), "idx")
+    return rows.filter(F.col("part").isNotNull())
 
 
-def validate_samples(universe: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per universe symbol: counts of usable inputs and targets, and whether they match."""
-    counts = samples.groupBy("symbol").agg(
-        F.count_if(F.col("x").isNotNull() & (F.size("x") > 0)).alias("n_x"),
-        F.count("y").alias("n_y"),
-    )
-    syms = universe.select("symbol").distinct()
-    out = syms.join(counts, "symbol", "left").fillna(0, ["n_x", "n_y"])
-    return out.select(
-        "symbol", "n_x", "n_y", ((F.col("n_x") > 0) & (F.col("n_y") > 0) & (F.col("n_x") == F.col("n_y"))).alias("ok")
-    )
+def validate_samples(universe: DataFrame, vectors: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """Per universe symbol: counts of usable inputs and targets, and whether they match.
+
+    Each complete row after the first ``lookback`` gives one input and one target.
+    """
+    rows = _complete(vectors).groupBy("symbol").agg(F.greatest(F.count(F.lit(1)) - lookback, F.lit(0)).alias("n"))
+    n = F.coalesce("n", F.lit(0).cast("long"))
+    found = universe.select("symbol").distinct().join(rows, "symbol", "left")
+    return found.select("symbol", n.alias("n_x"), n.alias("n_y"), (n > 0).alias("ok"))
 
 
 # ---- reference statements in DuckDB SQL (default parameters) ---------------------------

@@ -288,7 +288,7 @@ EVENT_FLAGS_SQL = (
 )
 
 # The apostrophe is doubled to quote it inside the SQL string literal.
-_EDGE = r"[^\p{L}\p{N}\p{So}\p{Sk}\x{200D}\x{FE0F}''\x{2019}]"
+_EDGE = r"[^\p{L}\p{N}\x{2300}-\x{23FF}\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{1F000}-\x{1FAFF}\x{200D}\x{FE0F}''\x{2019}]"
 
 
 def _score_sql(texts: str) -> str:

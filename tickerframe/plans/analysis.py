@@ -10,6 +10,7 @@ failure is reported in its ``status`` and never stops the others.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -197,4 +198,5 @@ def with_names(results: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def run_id_now() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    """The start time and a random part, so that runs of the same second stay apart."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"

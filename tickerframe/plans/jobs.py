@@ -18,7 +18,7 @@ from tickerframe.sources import snapshots, universe
 from tickerframe.sources import payloads as payload_sources
 from tickerframe.sources import quotes as quote_sources
 from tickerframe.tables import read_table
-from tickerframe.session import checkpointed, source_output
+from tickerframe.session import checkpointed, source_output, written
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,14 +249,11 @@ def refresh_due(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- samples and the linear model ------------------------------------------------------
 
 
-def _model_inputs(spark: SparkSession, tables_dir: str):
-    """Filled rows of gated symbols, their scalers, scaled vectors, samples and split."""
-    rows = samples.model_rows(_bars(spark, tables_dir))
+def _model_inputs(spark: SparkSession, tables_dir: str, bars: DataFrame | None = None):
+    """Filled rows of gated symbols, their scalers and scaled vectors."""
+    rows = samples.model_rows(_bars(spark, tables_dir) if bars is None else bars)
     fit = samples.minmax_fit(rows)
-    vectors = samples.scaled_vectors(rows, fit)
-    smp = samples.lookback_samples(vectors)
-    split = samples.chrono_split(smp)
-    return rows, fit, vectors, smp, split
+    return rows, fit, samples.scaled_vectors(rows, fit)
 
 
 def minmax_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,30 +266,32 @@ def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookback_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model_inputs(spark, tables_dir)[3]
+    return samples.lookback_samples(_model_inputs(spark, tables_dir)[2])
 
 
 def chrono_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model_inputs(spark, tables_dir)[4]
+    return samples.chrono_split(_model_inputs(spark, tables_dir)[2])
 
 
 def validate_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return samples.validate_samples(_universe(spark, tables_dir), _model_inputs(spark, tables_dir)[3])
+    return samples.validate_samples(_universe(spark, tables_dir), _model_inputs(spark, tables_dir)[2])
 
 
 def train_linear_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, vectors, _, split = _model_inputs(spark, tables_dir)
-    return linear.train_linear(vectors, split)
+    vectors = _model_inputs(spark, tables_dir)[2]
+    return linear.train_linear(vectors, samples.chrono_split(vectors))
 
 
-def score_holdout_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, fit, vectors, smp, split = _model_inputs(spark, tables_dir)
-    return linear.score_holdout(smp, split, linear.train_linear(vectors, split), fit)
+def score_holdout_linear(spark: SparkSession, tables_dir: str, bars: DataFrame | None = None) -> DataFrame:
+    _, fit, vectors = _model_inputs(spark, tables_dir, bars)
+    models = linear.train_linear(vectors, samples.chrono_split(vectors))
+    return linear.score_holdout(samples.holdout_samples(vectors), models, fit)
 
 
-def forecast_linear_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, fit, vectors, smp, split = _model_inputs(spark, tables_dir)
-    return linear.forecast_recursive(smp, rows, linear.train_linear(vectors, split), fit)
+def forecast_linear_recursive(spark: SparkSession, tables_dir: str, bars: DataFrame | None = None) -> DataFrame:
+    rows, fit, vectors = _model_inputs(spark, tables_dir, bars)
+    models = linear.train_linear(vectors, samples.chrono_split(vectors))
+    return linear.forecast_recursive(vectors, rows, models, fit)
 
 
 # ---- simple members on the held-out bars -----------------------------------------------
@@ -404,21 +403,24 @@ def summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detail_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickerframe.operators import ranking
 
-    return ranking.detail_table(top_returns(spark, tables_dir), score_holdout_linear(spark, tables_dir))
+    bars = written(_bars(spark, tables_dir), "price_bars_once")
+    ranked = ranking.top_returns(ranking.period_returns(bars), _universe(spark, tables_dir))
+    return ranking.detail_table(ranked, score_holdout_linear(spark, tables_dir, bars))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickerframe.plans import analysis
 
-    bars = _bars(spark, tables_dir)
-    split = _model_inputs(spark, tables_dir)[4]
+    bars = written(_bars(spark, tables_dir), "price_bars_once")
+    split = samples.chrono_split(_model_inputs(spark, tables_dir, bars)[2])
     return analysis.run_summary(_universe(spark, tables_dir), bars, cleaning.history_gate(bars), split)
 
 
 def price_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickerframe.plans import analysis
 
-    return analysis.price_path(_bars(spark, tables_dir), forecast_linear_recursive(spark, tables_dir))
+    bars = written(_bars(spark, tables_dir), "price_bars_once")
+    return analysis.price_path(bars, forecast_linear_recursive(spark, tables_dir, bars))
 
 
 # ---- feature table and the full analysis ----------------------------------------------------
@@ -473,7 +475,7 @@ def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") ->
     from tickerframe.session import output_root
 
     universe_df = _universe(spark, tables_dir)
-    bars = _bars(spark, tables_dir)
+    bars = written(_bars(spark, tables_dir), "price_bars_once")
     results = analyze_symbols(spark, tables_dir, mode=mode, bars=bars).filter(F.col("return_pct").isNotNull())
     results = checkpointed(results.join(universe_df.select("symbol").distinct(), "symbol", "left_semi"))
     ranked = ranking.top_returns(results.select("symbol", "current_price", "return_pct"), universe_df)
@@ -506,8 +508,8 @@ def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") ->
 def _ensemble(spark: SparkSession, tables_dir: str):
     from tickerframe.operators import ensemble
 
-    rows, fit, vectors, smp, split = _model_inputs(spark, tables_dir)
-    return ensemble.train_ensemble(vectors, split), rows, fit, smp
+    rows, fit, vectors = _model_inputs(spark, tables_dir)
+    return ensemble.train_ensemble(vectors, samples.chrono_split(vectors)), rows, fit, vectors
 
 
 def train_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -529,8 +531,8 @@ def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickerframe.operators import ensemble
 
-    models, rows, fit, smp = _ensemble(spark, tables_dir)
-    return ensemble.forecast_ensemble(models, smp, rows, fit)
+    models, rows, fit, vectors = _ensemble(spark, tables_dir)
+    return ensemble.forecast_ensemble(models, vectors, rows, fit)
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -538,12 +540,12 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickerframe.operators import ensemble
     from tickerframe.session import new_run_dir
 
-    models, rows, fit, smp = _ensemble(spark, tables_dir)
+    models, rows, fit, vectors = _ensemble(spark, tables_dir)
     models = checkpointed(models)
     path = new_run_dir(spark, "model_store")
     ensemble.store_models(models, fit, path)
     reloaded, _ = ensemble.load_models(spark, path)
-    return ensemble.round_trip_check(models, reloaded, smp)
+    return ensemble.round_trip_check(models, reloaded, samples.latest_samples(vectors))
 
 
 def model_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -551,7 +553,7 @@ def model_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickerframe.operators import ensemble
     from tickerframe.session import new_run_dir
 
-    models, rows, fit, smp = _ensemble(spark, tables_dir)
+    models, rows, fit, vectors = _ensemble(spark, tables_dir)
     path = new_run_dir(spark, "model_store")
     ensemble.store_models(models, fit, path)
     stored, _ = ensemble.load_models(spark, path)

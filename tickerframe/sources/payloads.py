@@ -80,6 +80,11 @@ def _item_id(url: Column, payload_id: Column, idx: Column) -> Column:
     )
 
 
+def full_date(text: Column) -> Column:
+    """The date of a text that begins with year, month and day; null for a bare year or month."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), text.try_cast("date"))
+
+
 def bars_from_fmp(payloads: DataFrame) -> DataFrame:
     """Bars from array-of-records payloads (``historical`` newest first).
 
@@ -97,7 +102,7 @@ def bars_from_fmp(payloads: DataFrame) -> DataFrame:
         "symbol",
         "payload_id",
         "pos",
-        F.col("r.date").try_cast("date").alias("date"),
+        full_date(F.col("r.date")).alias("date"),
         to_double(F.col("r.open")).alias("open"),
         to_double(F.col("r.high")).alias("high"),
         to_double(F.col("r.low")).alias("low"),
@@ -125,7 +130,7 @@ def bars_from_av(payloads: DataFrame) -> DataFrame:
     days = series.select("symbol", "payload_id", F.explode_outer("ts").alias("k", "fields")).select(
         "symbol",
         "payload_id",
-        F.col("k").try_cast("date").alias("date"),
+        full_date(F.col("k")).alias("date"),
         F.transform_keys(
             "fields", lambda k, v: F.lower(F.regexp_replace(k, r"^[0-9]+\.\s*", ""))
         ).alias("f"),
@@ -182,7 +187,8 @@ def finnhub_from_payloads(p: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         "symbol",
         "payload_id",
         *[F.col(c).alias(f"_k_{c}") for c in keep],
-        F.posexplode_outer(F.from_json("payload", FINNHUB_SCHEMA)).alias("i", "r"),
+        # The parser would take an error object for an array of one item.
+        F.posexplode_outer(F.when(F.ltrim("payload").startswith("["), F.from_json("payload", FINNHUB_SCHEMA))).alias("i", "r"),
     )
     return items.filter(F.col("i").isNotNull()).select(
         "symbol",
