@@ -64,6 +64,45 @@ def land_price_bars(
     )
 
 
+PROVIDER_PAIRS = (("primary", "fmp"), ("primary", "av"), ("fmp", "av"))
+
+
+def price_differences(quotes: DataFrame, payloads: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """For each symbol, date and pair of providers: both closes (null if absent) and ``mismatch``.
+
+    Two closes mismatch if they differ by more than ``tolerance`` times the first provider's.
+    """
+    closes = price_candidates(quotes, payloads).filter(F.col("close").isNotNull())
+    by_day = closes.groupBy("symbol", "date").agg(
+        *[F.max(F.when(F.col("provider") == p, F.col("close"))).alias(p) for p in ("primary", "fmp", "av")]
+    )
+    pairs = [
+        F.struct(F.lit(a).alias("provider_a"), F.lit(b).alias("provider_b"), F.col(a).alias("a"), F.col(b).alias("b"))
+        for a, b in PROVIDER_PAIRS
+    ]
+    rows = by_day.select("symbol", "date", F.inline(F.array(*pairs)))
+    return rows.withColumn("mismatch", F.coalesce(F.abs(F.col("a") - F.col("b")) > tolerance * F.abs("a"), F.lit(False)))
+
+
+def reconcile_price_sources(differences: DataFrame) -> DataFrame:
+    """Per symbol and pair of providers that both have closes: shared days and how far they differ."""
+    a, b, bad = F.col("a"), F.col("b"), F.col("mismatch")
+    out = differences.groupBy("symbol", "provider_a", "provider_b").agg(
+        F.count("a").alias("n_a"),
+        F.count("b").alias("n_b"),
+        F.count(F.when(a.isNotNull() & b.isNotNull(), 1)).alias("common_days"),
+        F.count(F.when(bad, 1)).alias("mismatches"),
+        F.min(F.when(bad, F.col("date"))).alias("first_mismatch"),
+        F.max(F.when(bad, F.col("date"))).alias("last_mismatch"),
+        F.max(F.when(a != 0, 100 * F.abs(a - b) / F.abs(a))).alias("max_diff_pct"),
+    )
+    return out.filter((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(
+        "symbol", "provider_a", "provider_b", "common_days",
+        (F.col("n_a") - F.col("common_days")).alias("only_a"), (F.col("n_b") - F.col("common_days")).alias("only_b"),
+        "mismatches", "first_mismatch", "last_mismatch", "max_diff_pct",
+    )
+
+
 def validate_bars(quotes: DataFrame) -> DataFrame:
     """Per symbol: do its landed bars pass the price checks, and if not, the first failure.
 

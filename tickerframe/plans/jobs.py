@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.operators import baselines, cleaning, indicators, linear, macro, prices, samples
+from tickerframe.functions import joins
+from tickerframe.operators import baselines, cleaning, events, indicators, linear, macro, prices, samples
 from tickerframe.operators import text as text_ops
 from tickerframe.sources import macro as macro_sources
-from tickerframe.sources import snapshots, universe
+from tickerframe.sources import snapshots, universe, wide
 from tickerframe.sources import payloads as payload_sources
 from tickerframe.sources import quotes as quote_sources
 from tickerframe.tables import read_table
@@ -50,6 +51,18 @@ def land_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(bars.schema).parquet(path).select(*bars.columns)
 
 
+def prices_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wide.prices_wide(read_table(spark, tables_dir, "wide_bars"))
+
+
+def reconcile_price_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the providers' closes differ; every mismatching day is written with both closes."""
+    days = prices.price_differences(read_table(spark, tables_dir, "quotes"), read_table(spark, tables_dir, "payloads"))
+    days = written(days, "price_differences")
+    written(days.filter("mismatch").drop("mismatch"), "price_mismatches")
+    return prices.reconcile_price_sources(days)
+
+
 def validate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.validate_bars(read_table(spark, tables_dir, "quotes"))
 
@@ -199,6 +212,10 @@ def posts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_ops.posts_daily(_posts(spark, tables_dir))
 
 
+def news_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.news_event_study(_bars(spark, tables_dir), news_daily(spark, tables_dir))
+
+
 def join_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = _bars(spark, tables_dir).select("symbol", "date", "close")
     cols = ["news_sentiment", "news_count", "news_sentiment_lag1", "news_count_lag1"]
@@ -238,6 +255,21 @@ def listing_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def universe_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols and names of users' ticker files; the files without a symbol column are written apart."""
+    from tickerframe.session import new_run_dir
+
+    clean, unusable = universe.universe_from_files(read_table(spark, tables_dir, "universe_files"))
+    unusable.write.parquet(new_run_dir(spark, "universe_files_without_symbols"))
+    return clean
+
+
+def safe_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every universe symbol with its exchange listings."""
+    listings = universe.listing_universe(read_table(spark, tables_dir, "listing_files"))
+    return joins.safe_left_join(_universe(spark, tables_dir), listings, "symbol")
+
+
 def fresh_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.fresh_snapshots(read_table(spark, tables_dir, "payloads"))
 

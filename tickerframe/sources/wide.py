@@ -1,63 +1,41 @@
-"""Wide price frames, one column per (metric, ticker), to long daily bars.
-
-Some price services return one column per metric and ticker. Grouping the column names by
-ticker is decided from the schema alone; the data is then turned long with one
-``inline(array(struct ...))`` per row, which needs no shuffle.
-"""
+"""Wide price frames, with a cell for each metric and ticker, to long daily bars."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerframe.functions.columns import nan_to_null
+from tickerframe.functions.columns import nan_to_null, strip_space
 
-# Metric spellings seen in wide price frames and the bar column each becomes.
+#: Metric names, in lower case and without blanks, and the bar column each becomes.
 WIDE_METRICS = {
-    "open": "open",
-    "high": "high",
-    "low": "low",
-    "close": "close",
-    "adjclose": "adj_close",
-    "adj close": "adj_close",
-    "adj_close": "adj_close",
-    "volume": "volume",
+    "open": "open", "high": "high", "low": "low", "close": "close", "adjclose": "adj_close", "volume": "volume",
 }
-BAR_METRICS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
-def prices_wide(wide: DataFrame, date_col: str = "date", sep: str = "|") -> DataFrame:
-    """``symbol, date`` plus the six price columns from columns named ``metric<sep>ticker``.
+def prices_wide(wide: DataFrame) -> DataFrame:
+    """One bar per ticker and day from rows of (``frame_id, fetched_at, day, labels, cells``).
 
-    Metric names are matched case-insensitively with spaces removed; unknown metrics are
-    ignored, and a metric a ticker lacks is null. Rows whose close is null for a ticker
-    are kept (cleaning is a later step); a ticker's row on a date where all its metrics
-    are null (no bar that day) is dropped.
+    Labels are ``metric|ticker``. A ticker that has no plain close in a frame takes the first
+    of its columns that names some close; without one the frame gives it no bars. Days without
+    any value are no bars. Of a day in several frames the one fetched last counts.
     """
-    by_ticker: dict[str, dict[str, str]] = {}
-    for c in wide.columns:
-        if c == date_col or sep not in c:
-            continue
-        metric, ticker = c.split(sep, 1)
-        key = WIDE_METRICS.get(metric.strip().lower()) or WIDE_METRICS.get(
-            metric.replace(" ", "").lower()
-        )
-        if key is not None:
-            by_ticker.setdefault(ticker, {})[key] = c
-    structs = [
-        F.struct(
-            F.lit(ticker).alias("symbol"),
-            *[
-                (nan_to_null(F.col(f"`{cols[m]}`")) if m in cols else F.lit(None).cast("double")).alias(m)
-                for m in BAR_METRICS
-            ],
-        )
-        for ticker, cols in sorted(by_ticker.items())
-    ]
-    if not structs:
-        schema = "symbol string, date date, " + ", ".join(f"{m} double" for m in BAR_METRICS)
-        return wide.sparkSession.createDataFrame([], schema)
-    long = wide.select(F.col(date_col).cast("date").alias("date"), F.inline(F.array(*structs)))
-    return long.filter(F.coalesce(*[F.col(m) for m in BAR_METRICS]).isNotNull()).select(
-        "symbol", "date", *BAR_METRICS
-    )
+    cells = wide.select(
+        "frame_id", "fetched_at", F.col("day").alias("date"), F.posexplode(F.arrays_zip("labels", "cells")).alias("pos", "c")
+    ).select(
+        "frame_id", "fetched_at", "date", "pos",
+        F.lower(F.replace(F.split("c.labels", r"\|", 2)[0], F.lit(" "), F.lit(""))).alias("metric"),
+        strip_space(F.get(F.split("c.labels", r"\|", 2), F.lit(1))).alias("symbol"),
+        nan_to_null(F.col("c.cells")).alias("value"),
+    ).filter(F.col("symbol").isNotNull())
+    some_close = F.when(F.contains("metric", F.lit("close")), F.col("pos"))
+    bars = cells.groupBy("symbol", "date", "frame_id", "fetched_at").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(c) for m, c in WIDE_METRICS.items()],
+        F.bool_or(F.col("metric") == "close").alias("has_close"),
+        F.min(some_close).alias("close_at"),
+        F.min_by("value", some_close).alias("any_close"),
+        F.count("value").alias("n"),
+    ).filter((F.col("n") > 0) & F.col("close_at").isNotNull())
+    bars = bars.withColumn("close", F.when(F.col("has_close"), F.col("close")).otherwise(F.col("any_close")))
+    newest = F.struct("fetched_at", "frame_id")
+    return bars.groupBy("symbol", "date").agg(*[F.max_by(c, newest).alias(c) for c in WIDE_METRICS.values()])
