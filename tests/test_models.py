@@ -147,3 +147,33 @@ def test_non_finite_prediction_keeps_all_steps(spark, model_inputs):
     models = spark.createDataFrame([("LONG", 1e308, [1e308] * (L * 5))], schema)
     got = linear.forecast_recursive(vectors, rows, models, fit, horizon=4).orderBy("step").collect()
     assert [r.step for r in got] == [1, 2, 3, 4] and all(r.price is None for r in got)
+
+
+def test_stored_models_are_reused_and_only_missing_ones_trained(spark, tmp_path):
+    from tickerframe.plans import nightly
+
+    bars, store = _bars(spark, {"OLD": 300, "NEW": 200}).checkpoint(), str(tmp_path / "models")
+    nightly.store_models(spark, bars.filter("symbol = 'OLD' AND date < '2023-09-01'"), store)
+
+    def run():
+        got = nightly.forecast_from_store(spark, bars, store, horizon=3).collect()
+        return {(r.symbol, r.step): r.price for r in got}, {r.symbol: r.model_source for r in got}
+
+    first, sources = run()
+    again, later = run()
+    assert sources == {"OLD": "reused", "NEW": "trained"} and later == {"OLD": "reused", "NEW": "reused"}
+    assert first == again and len(first) == 6
+
+
+def test_second_run_trains_nothing_and_a_new_lookback_retrains(spark, tmp_path):
+    from tickerframe.plans.jobs import train_missing
+
+    rows = samples.model_rows(_bars(spark, {"LONG": 300}))
+    vectors = samples.scaled_vectors(rows, samples.minmax_fit(rows)).checkpoint()
+
+    def actions(lookback):
+        return {(r.action, r.reason) for r in train_missing(spark, vectors, str(tmp_path / "store"), lookback).collect()}
+
+    assert actions(60) == {("train", "not_stored")}
+    assert actions(60) == {("reuse", "match")}
+    assert actions(50) == {("train", "key_changed")}

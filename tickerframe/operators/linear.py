@@ -124,7 +124,7 @@ def score_holdout(holdout: DataFrame, models: DataFrame, fit: DataFrame) -> Data
 FORECAST_SCHEMA = "symbol string, step int, date date, price double, std double"
 
 
-def _recursive_forecast(horizon: int):
+def recursive_paths(horizon: int):
     def run(batches):
         import datetime as dt
 
@@ -167,4 +167,4 @@ def forecast_recursive(
         .join(models.select("symbol", "intercept", "coef"), "symbol")
         .join(close_scaler(fit), "symbol")
     )
-    return j.mapInPandas(_recursive_forecast(horizon), FORECAST_SCHEMA)
+    return j.mapInPandas(recursive_paths(horizon), FORECAST_SCHEMA)

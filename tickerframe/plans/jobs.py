@@ -326,6 +326,17 @@ def forecast_linear_recursive(spark: SparkSession, tables_dir: str, bars: DataFr
     return linear.forecast_recursive(vectors, rows, models, fit)
 
 
+def nightly_forecast(spark: SparkSession, tables_dir: str, trained_until: str | None = None) -> DataFrame:
+    """Stores models of the bars up to ``trained_until`` (30 days before the last), then forecasts from them."""
+    from tickerframe.plans import nightly
+    from tickerframe.session import new_run_dir
+
+    bars, store = written(_bars(spark, tables_dir), "price_bars_once"), new_run_dir(spark, "nightly_models")
+    until = F.lit(trained_until).cast("date") if trained_until else F.date_sub(bars.agg(F.max("date")).scalar(), 30)
+    nightly.store_models(spark, bars.filter(F.col("date") <= until), store)
+    return nightly.forecast_from_store(spark, bars, store)
+
+
 # ---- simple members on the held-out bars -----------------------------------------------
 
 
@@ -581,13 +592,38 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decide, for today's training request, which stored members are reused and which retrain."""
-    from tickerframe.operators import ensemble
-    from tickerframe.session import new_run_dir
+    """Which members today's run reuses from the store of earlier runs, and which it trains.
 
-    models, rows, fit, vectors = _ensemble(spark, tables_dir)
-    path = new_run_dir(spark, "model_store")
-    ensemble.store_models(models, fit, path)
-    stored, _ = ensemble.load_models(spark, path)
-    requests = stored.select(*ensemble.MODEL_KEY)
-    return ensemble.model_reuse(stored, requests)
+    Missing members are trained and added to the store, so a second run trains nothing.
+    """
+    _, _, vectors = _model_inputs(spark, tables_dir)
+    return train_missing(spark, vectors, source_output(spark, "model_reuse", tables_dir))
+
+
+def train_missing(
+    spark: SparkSession, vectors: DataFrame, store: str, lookback: int = cleaning.LOOKBACK, config: str | None = None
+) -> DataFrame:
+    """Decide for every symbol and member whether the store has a match; train and store the others."""
+    from tickerframe.functions.estimators import MEMBERS
+    from tickerframe.operators import ensemble
+    from tickerframe.streaming.merge import has_table, latest_rows, merge_latest
+
+    config = config or ensemble.default_config()
+    split = samples.chrono_split(vectors, lookback=lookback)
+    symbols = vectors.select("symbol", "features").distinct().join(split.select("symbol"), "symbol", "left_semi")
+    requests = symbols.select(
+        "symbol", F.explode(F.array(*[F.lit(m) for m in MEMBERS])).alias("member"), F.lit(lookback).alias("lookback"),
+        "features", F.lit(config).alias("config"),
+    )
+    if has_table(spark, store):
+        stored = latest_rows(spark, store, ensemble.MODEL_KEY, ["trained_at"])
+    else:
+        stored = spark.createDataFrame([], ensemble.MODEL_SCHEMA)
+    decided = written(ensemble.model_reuse(stored, requests), "model_reuse_decisions")
+    for member in MEMBERS:
+        missing = decided.filter((F.col("member") == member) & (F.col("action") == "train"))
+        if not missing.isEmpty():
+            todo = vectors.join(missing.select("symbol"), "symbol", "left_semi")
+            models = ensemble.train_ensemble(todo, split, lookback, [member], config)
+            merge_latest(spark, models.withColumn("trained_at", F.current_timestamp()), store, ensemble.MODEL_KEY, ["trained_at"])
+    return decided
