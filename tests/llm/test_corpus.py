@@ -255,20 +255,26 @@ def test_base_scores_match_brute_force(spark, odd, docs):
 
 
 def test_mixed_predictions_are_a_code():
-    """The probabilities of all bytes that may come next add up to 1, and seen words cost less."""
+    """All bytes that may come next have probabilities that add up to 1, and seen words cost less."""
     words = [b"alpha", b"beta", b"alphabet", mixing.END] * 30
     counts = np.zeros((2, len(mixing.REACH) << mixing.SLOTS))
-    _, value, slots = mixing.bits(words)
-    for bit in (0, 1):
-        np.add.at(counts[bit], slots[value == bit], 1)
+    for _, value, slots in mixing.bits(words):
+        for bit in (0, 1):
+            np.add.at(counts[bit], slots[:, value == bit], 1)
     model = mixing.BitMixer(*counts)
     model.learn(words)
     seen, other = model.scores([b"alphabet", b"qzwxkvjy"])
     assert seen > other + 3
-    first = [bytes([b]) for b in range(256)]
-    _, value, slots = mixing.bits(first)
-    x, gate = model.inputs(slots)
-    assert np.isfinite(x).all() and len(x) == 256 * 16
+    after = [b"al" + bytes([b]) for b in range(256)]
+    costs = []
+    for word, value, slots in mixing.bits(after):
+        gate = model._gate(model.level[slots])
+        mix, step, share = model._mix(model.odds[slots], gate)
+        fixed = model.refined[gate, step] * (1 - share) + model.refined[gate, step + 1] * share
+        one = (mixing.squash(mix) + fixed) / 2
+        p = np.where(value == 1, one, 1 - one).reshape(256, 4, 8)
+        costs.append(p[:, 2].prod(axis=1))
+    assert np.concatenate(costs).sum() == pytest.approx(1.0)
 
 
 def test_pipeline_keeps_clean_texts_and_drops_copies(spark, sf0001):

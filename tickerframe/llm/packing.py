@@ -191,7 +191,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: in
                     part = ids[at : at + 4 * capacity]
                     rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
                     source.append(i)
-            kept = batch.take(pa.array(source, type=pa.int64())).columns[1:]
+            kept = [c.take(pa.array(source, type=pa.int64())) for c in batch.columns[1:]]
             found = list(zip(*rows, strict=True)) or [()] * len(PIECE_COLUMNS)
             new = [pa.array(x, kind) for x, kind in zip(found, PIECE_COLUMNS.values(), strict=True)]
             yield pa.RecordBatch.from_arrays([*kept, *new], names=schema.names)
