@@ -210,9 +210,9 @@ def posts_daily(posts: DataFrame) -> DataFrame:
     )
 
 
-def join_daily(bars: DataFrame, daily: DataFrame, columns: list[str]) -> DataFrame:
-    """Bars left-joined to daily text features on the exact (symbol, date)."""
-    return bars.join(daily.select("symbol", "date", *columns), ["symbol", "date"], "left")
+def join_daily(bars: DataFrame, daily: DataFrame) -> DataFrame:
+    """Bars left-joined to all daily text features on the exact (symbol, date)."""
+    return bars.join(daily, ["symbol", "date"], "left")
 
 
 # ---- reference statements in DuckDB SQL (default parameters) ---------------------------
@@ -393,11 +393,11 @@ def _bars_sql() -> str:
 
 
 JOIN_NEWS_SQL = f"""
-SELECT b.symbol, b.date, b.close, n.news_sentiment, n.news_count, n.news_sentiment_lag1, n.news_count_lag1
+SELECT b.symbol, b.date, b.close, n.* EXCLUDE (symbol, date)
 FROM ({_bars_sql()}) b LEFT JOIN ({NEWS_DAILY_SQL}) n USING (symbol, date)
 """
 
 JOIN_POSTS_SQL = f"""
-SELECT b.symbol, b.date, b.close, p.tweet_sentiment, p.tweet_count, p.tweet_likes, p.retweet_count
+SELECT b.symbol, b.date, b.close, p.* EXCLUDE (symbol, date)
 FROM ({_bars_sql()}) b LEFT JOIN ({POSTS_DAILY_SQL}) p USING (symbol, date)
 """

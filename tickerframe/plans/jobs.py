@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder of landed tables.
 
 Every function here reads the landed tables it needs, applies the library's operators with
-their default parameters and returns the result as a lazy DataFrame. Jobs whose purpose
-includes persisting a table also write it, under the session's output folder
+their default parameters and returns the result as a DataFrame. Jobs whose purpose
+includes persisting a table, or that use one several times, also write it, under the session's output folder
 (:func:`tickerframe.session.output_root`).
 """
 
@@ -218,14 +218,12 @@ def news_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = _bars(spark, tables_dir).select("symbol", "date", "close")
-    cols = ["news_sentiment", "news_count", "news_sentiment_lag1", "news_count_lag1"]
-    return text_ops.join_daily(bars, news_daily(spark, tables_dir), cols)
+    return text_ops.join_daily(bars, news_daily(spark, tables_dir))
 
 
 def join_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars = _bars(spark, tables_dir).select("symbol", "date", "close")
-    cols = ["tweet_sentiment", "tweet_count", "tweet_likes", "retweet_count"]
-    return text_ops.join_daily(bars, posts_daily(spark, tables_dir), cols)
+    return text_ops.join_daily(bars, posts_daily(spark, tables_dir))
 
 
 # ---- universe and freshness --------------------------------------------------------------
@@ -609,6 +607,7 @@ def train_missing(
     from tickerframe.streaming.merge import has_table, latest_rows, merge_latest
 
     config = config or ensemble.default_config()
+    vectors = written(vectors, "model_reuse_vectors")  # read once for the decision and once a member
     split = samples.chrono_split(vectors, lookback=lookback)
     symbols = vectors.select("symbol", "features").distinct().join(split.select("symbol"), "symbol", "left_semi")
     requests = symbols.select(
