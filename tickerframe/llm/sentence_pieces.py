@@ -112,7 +112,11 @@ def decode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces.load(vocabulary)
         for batch in batches:
-            texts = [None if ids.as_py() is None else pieces.decode(ids.as_py()) for ids in batch.column(0)]
+            column = batch.column(0)
+            ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
+            missing = column.is_null().to_pylist()
+            spans = zip(missing, ends[:-1], ends[1:], strict=True)
+            texts = [None if null else pieces.decode(ids[start:end].tolist()) for null, start, end in spans]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], names=schema.names)
 
     return docs.select("piece_ids", *[f.name for f in carried]).mapInArrow(decode, schema)
