@@ -192,8 +192,8 @@ def test_pieces_cover_texts_and_sequences_are_full(spark, odd, docs):
             for piece, at in enumerate(range(0, len(ids), 2048)):
                 part = ids[at : at + 2048]
                 expected[r.doc_id, piece, at, len(part), zlib.crc32(part.tobytes())] += 1
-        columns = got[["doc_id", "piece", "start", "length", "ids_crc32"]].astype(object).where(got[["doc_id"]].notna().values | [False] + [True] * 4, None)
-        assert Counter(map(tuple, columns.values.tolist())) == expected
+        ids = [None if np.isnan(i) else int(i) for i in got.doc_id.astype(float)]
+        assert Counter(zip(ids, got.piece, got.start, got.length, got.ids_crc32, strict=True)) == expected
         for _, part in got.sort_values("offset").groupby("sequence_id"):
             assert (part.length.cumsum() - part.length == part.offset).all() and part.length.sum() <= 2048
 

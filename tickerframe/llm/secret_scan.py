@@ -8,7 +8,6 @@ on the documents left. A rule without such trigrams (a run of hex digits) scans
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
