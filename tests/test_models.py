@@ -61,7 +61,8 @@ def test_ridge_matches_numpy_and_forecast_recursion(model_inputs):
     m = {r.symbol: r for r in models}
     assert set(m) == {"EDGE", "LONG"}
     V = np.array([r.v for r in vectors.filter("symbol = 'LONG'").orderBy("date").collect()])
-    X, y = linear.windows(V, L)
+    W, y = estimators.windows(V, L)
+    X = W.reshape(len(y), -1)
     n_train = int(np.floor(len(y) * 0.8))
     Xt, yt = X[:n_train], y[:n_train]
     # Brute force: solve the penalised normal equations with an explicit unpenalised intercept.
@@ -94,7 +95,8 @@ def test_score_holdout_in_price_units(model_inputs):
     got = {r.symbol: r for r in linear.score_holdout(samples.holdout_samples(vectors), models, fit).collect()}
     m = {r.symbol: r for r in models.collect()}["LONG"]
     V = np.array([r.v for r in vectors.filter("symbol = 'LONG'").orderBy("date").collect()])
-    X, y = linear.windows(V, L)
+    W, y = estimators.windows(V, L)
+    X = W.reshape(len(y), -1)
     n_train = int(np.floor(len(y) * 0.8))
     close = np.array([r.close for r in rows.filter("symbol = 'LONG'").orderBy("date").collect()])
     lo, rng = close.min(), close.max() - close.min()

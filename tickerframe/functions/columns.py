@@ -33,8 +33,3 @@ def utc_date(ts: Column) -> Column:
 def epoch_utc_date(seconds: Column) -> Column:
     """UTC calendar date of epoch seconds."""
     return F.date_from_unix_date(F.floor(seconds.cast("double") / F.lit(86400)).cast("int"))
-
-
-def latest_by(*order: Column) -> Column:
-    """Ordering struct for max_by: the greatest value of ``order`` (lexicographic) wins."""
-    return F.struct(*order)

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerframe.functions.estimators import RIDGE_PENALTY, ridge_fit, windows
 from tickerframe.operators.cleaning import LOOKBACK
 from tickerframe.operators.metrics import regression_metrics
 from tickerframe.operators.samples import latest_samples
 
-RIDGE_PENALTY = 0.001
 HORIZON = 252
 
 MODEL_SCHEMA = (
@@ -25,35 +25,6 @@ MODEL_SCHEMA = (
 )
 
 
-def ridge_fit(X, y, penalty: float):
-    """Minimise |y - b - Xw|^2 + penalty |w|^2 with an unpenalised intercept b."""
-    import numpy as np
-
-    xm = X.mean(axis=0)
-    ym = y.mean()
-    Xc = X - xm
-    n, d = Xc.shape
-    if n < d:
-        # Dual form: the same minimiser from an n x n system when samples are fewer than inputs.
-        alpha = np.linalg.solve(Xc @ Xc.T + penalty * np.eye(n), y - ym)
-        w = Xc.T @ alpha
-    else:
-        w = np.linalg.solve(Xc.T @ Xc + penalty * np.eye(d), Xc.T @ (y - ym))
-    return float(ym - xm @ w), w
-
-
-def windows(V, lookback: int):
-    """Samples of a (n, f) series: X[i] = rows i..i+L-1 flattened, y[i] = V[i+L, 0]."""
-    import numpy as np
-
-    n, f = V.shape
-    if n <= lookback:
-        return np.empty((0, lookback * f)), np.empty(0)
-    view = np.lib.stride_tricks.sliding_window_view(V, (lookback, f))[:, 0]
-    X = view[: n - lookback].reshape(n - lookback, lookback * f)
-    return X, V[lookback:, 0]
-
-
 def _fit_group(lookback: int, penalty: float):
     def fit(pdf):
         import numpy as np
@@ -62,7 +33,8 @@ def _fit_group(lookback: int, penalty: float):
         pdf = pdf.sort_values("date")
         V = np.array(pdf["v"].tolist(), dtype="float64")
         n_train = int(pdf["n_train"].iloc[0])
-        X, y = windows(V, lookback)
+        W, y = windows(V, lookback)
+        X = W.reshape(len(y), lookback * V.shape[1])
         Xt, yt = X[:n_train], y[:n_train]
         b, w = ridge_fit(Xt, yt, penalty)
         resid = yt - b - Xt @ w
