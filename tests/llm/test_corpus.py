@@ -254,27 +254,46 @@ def test_base_scores_match_brute_force(spark, odd, docs):
         assert all(r.score < 0 and r.train_tokens == total for r in got)
 
 
+def mixer(words, n):
+    """A model of the words' places, and the place of each of their bytes."""
+    found, _, place = mixing.places(words, np.array(n))
+    short = np.zeros((2, len(mixing.SHORT) << mixing.SLOTS), dtype=np.float32)
+    ones = (found["recent"][:, None] >> (np.uint64(7) - mixing.SHIFTS)) & np.uint64(1)
+    for slots in mixing.short_slots(found["recent"]):
+        np.add.at(short, (ones.astype(int), slots), found["n"][:, None])
+    return mixing.BitMixer(short, found), place
+
+
 def test_mixed_predictions_are_a_code():
     """All bytes that may come next have probabilities that add up to 1, and seen words cost less."""
-    words = [b"alpha", b"beta", b"alphabet", mixing.END] * 30
-    counts = np.zeros((2, len(mixing.REACH) << mixing.SLOTS))
-    for _, value, slots in mixing.bits(words):
-        for bit in (0, 1):
-            np.add.at(counts[bit], slots[:, value == bit], 1)
-    model = mixing.BitMixer(*counts)
-    model.learn(words)
-    seen, other = model.scores([b"alphabet", b"qzwxkvjy"])
-    assert seen > other + 3
-    after = [b"al" + bytes([b]) for b in range(256)]
-    costs = []
-    for word, value, slots in mixing.bits(after):
-        gate = model._gate(model.level[slots])
-        mix, step, share = model._mix(model.odds[slots], gate)
-        fixed = model.refined[gate, step] * (1 - share) + model.refined[gate, step + 1] * share
-        one = (mixing.squash(mix) + fixed) / 2
-        p = np.where(value == 1, one, 1 - one).reshape(256, 4, 8)
-        costs.append(p[:, 2].prod(axis=1))
-    assert np.concatenate(costs).sum() == pytest.approx(1.0)
+    words = [b"alpha", b"beta", b"alphabet", mixing.END]
+    other, after = [b"alphabet", b"qzwxkvjy"], [b"al" + bytes([b]) for b in range(256)]
+    model, place = mixer([*words, *other, *after], [30] * 4 + [0] * 258)
+    model.learn()
+    costs = model.scores()[place]
+    seen, unseen = costs[-1024 - 18 : -1024].reshape(2, 9).sum(axis=1)
+    assert seen > unseen + 3
+    value, one = model.ones(place[-1024:].reshape(256, 4)[:, 2])
+    assert np.where(value == 1, one, 1 - one).reshape(256, 8).prod(axis=1).sum() == pytest.approx(1.0)
+
+
+def test_long_contexts_keep_their_own_counts():
+    """However many contexts there are, none shares its counts with another."""
+    rng = np.random.default_rng(5)
+    words = list({bytes(w) for w in rng.integers(97, 123, (40_000, 9), dtype=np.uint8)})
+    n = rng.integers(1, 9, len(words))
+    model, place = mixer(words, n)
+    expected = Counter()
+    for word, times in zip(words, n.tolist(), strict=True):
+        for at, byte in enumerate(word + b" "):
+            for k in range(8):
+                expected[word[:at], (256 | byte) >> (8 - k), byte >> (7 - k) & 1] += times
+    assert len(expected) > 1 << 18
+    for i, own in enumerate(place.reshape(len(words), 10)[:500]):
+        for at, byte in enumerate(words[i] + b" "):
+            for k in range(8):
+                node = (256 | byte) >> (8 - k)
+                assert model.long[1][:, own[at], k].tolist() == [expected[words[i][:at], node, bit] for bit in (0, 1)]
 
 
 def test_pipeline_keeps_clean_texts_and_drops_copies(spark, sf0001):
