@@ -296,6 +296,15 @@ def test_long_contexts_keep_their_own_counts():
                 assert model.long[1][:, own[at], k].tolist() == [expected[words[i][:at], node, bit] for bit in (0, 1)]
 
 
+def test_every_counted_place_tunes_the_mix(monkeypatch):
+    words = [b"w%d" % i for i in range(20_000)]
+    model, _ = mixer([*words, b"unseen"], [1] * len(words) + [0])
+    used, bits = [], model._bits
+    monkeypatch.setattr(model, "_bits", lambda at: used.append(at) or bits(at))
+    model.learn()
+    assert sorted(np.concatenate(used)) == np.flatnonzero(model.found["n"]).tolist()
+
+
 def test_pipeline_keeps_clean_texts_and_drops_copies(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     kept = docs
