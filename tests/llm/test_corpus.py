@@ -232,6 +232,15 @@ def test_held_out_quality_and_toxicity(spark, data_root):
         assert sum(r.predicted == labels[r.doc_id][label] for r in held) >= 0.9 * len(held)
 
 
+def test_later_letters_of_long_words_count():
+    # Made-up words: those of both classes begin alike and differ after the seventh letter.
+    starts = ["haupt", "neben", "unter", "ober"]
+    toxic = [f"{a}stations{b}grolk" for a in starts for b in starts] * 3
+    ordinary = [f"{a}stations{b}garten" for a in starts for b in starts] * 3
+    evidence = toxicity.Evidence(toxicity.log_ratios(toxicity.text_counts(toxic), toxicity.text_counts(ordinary)))
+    assert evidence["hinterstationshauptgrolk"] > 0 == evidence["hinterstationshauptgarten"]
+
+
 def test_classifiers_take_odd_rows_and_missing_labels(spark, odd):
     labels = spark.createDataFrame([(0, 1, 1), (3, 0, 0), (4, 1, 0), (5, 0, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")
     for some in (labels, labels.limit(0)):

@@ -1,7 +1,7 @@
 """Toxicity: two Kneser-Ney models, of toxic and of ordinary texts, compared word by word.
 
-A word's probability is built up letter by letter from the word's beginnings. Each class counts
-in how many of its texts a beginning occurs, minus a discount; the discounted mass goes to
+A word's probability is built up letter by letter, first from the word's beginnings, then from the
+last few letters up to its end. Each class counts in how many of its texts these occur, minus a discount; the discounted mass goes to
 counts that both classes share, so a rare expression looks alike to both. A text's evidence is
 the log-likelihood ratio of its words, as far as it exceeds what topic and language explain,
 divided by the number of words.
@@ -23,28 +23,41 @@ from pyspark.sql.types import DoubleType
 from tickerframe.llm.common import fold, labelled_sample, table
 
 WORD = re.compile(r"[^\W\d_]+")
-LETTERS = 7  # longest beginning; shorter words also count as a whole
+LETTERS = 7  # longest beginning; later letters are seen after the LETTERS - 1 before them
 DISCOUNT = 1.0
 ALIKE = 1.5  # log-ratio up to which a word counts as used alike by both classes
 
 
 def beginnings(word: str) -> list[str]:
     """The word's first letters, one more each time; a short word ends with itself and a blank."""
-    found = [word[:k] for k in range(1, min(len(word), LETTERS) + 1)]
-    return [*found, word + " "] if len(word) < LETTERS else found
+    return [(word[:LETTERS] + " ")[:k] for k in range(1, min(len(word) + 1, LETTERS) + 1)]
+
+
+def later(word: str) -> list[str]:
+    """Each letter after the longest beginning, and the closing blank, with the letters before it.
+
+    A blank in front tells these from beginnings.
+    """
+    whole = word + " "
+    return [" " + whole[k - LETTERS : k] for k in range(LETTERS + 1, len(whole) + 1)]
 
 
 def text_counts(texts: Iterable[str]) -> Counter[str]:
-    """In how many texts each beginning occurs, counting a text's distinct words."""
+    """How often each beginning and later letter occurs, counting a text's distinct words."""
     found: Counter[str] = Counter()
     for text in texts:
         for word in set(WORD.findall(text.lower())):
             found.update(beginnings(word))
+            for g in later(word):
+                found.update((g[:-1], g))
     return found
 
 
 def log_ratios(toxic: Counter[str], ordinary: Counter[str]) -> dict[str, float]:
-    """For each counted beginning: log of its probability in toxic texts over that in ordinary ones."""
+    """Log of the probability in toxic texts over that in ordinary ones.
+
+    For a beginning it is that of all its letters, for a later letter that of this letter alone.
+    """
     totals = [sum(n for g, n in c.items() if len(g) == 1) for c in (toxic, ordinary)]
     if not all(totals):
         return {"": 0.0}
@@ -61,6 +74,9 @@ def log_ratios(toxic: Counter[str], ordinary: Counter[str]) -> dict[str, float]:
     ratio = {"": 0.0}
     for g in sorted(both, key=len)[1:]:
         before = g[:-1]
+        if before not in both:  # the letters before a later one
+            ratio[g] = 0.0
+            continue
         shared = both[g] / both[before]
         own = [
             (max(known.get(g, 0) - DISCOUNT, 0) + mass[before] * shared) / known[before] if before in known else shared
@@ -79,7 +95,11 @@ class Evidence(dict):
 
     def __missing__(self, word: str) -> float:
         known = next((g for g in reversed(beginnings(word)) if g in self.ratios), "")
-        found = max(0.0, self.ratios[known] - ALIKE)
+        most = here = self.ratios[known]
+        for g in later(word):  # the most toxic stretch counts, wherever it is
+            here = max(here, 0.0) + self.ratios.get(g, 0.0)
+            most = max(most, here)
+        found = max(0.0, most - ALIKE)
         if len(self) < self.most:
             self[word] = found
         return found
