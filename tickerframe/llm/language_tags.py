@@ -49,18 +49,32 @@ class Model:
     lexicon: dict[str, tuple[int, ...]]
 
 
-def word_features(word: str, lexicon: dict[str, tuple[int, ...]]) -> list[int]:
-    """Hashed features of one word."""
-    found = [f"{k}<{word[:k]}" for k in (1, 2, 3)] + [f"{k}>{word[-k:]}" for k in (1, 2, 3, 4)]
-    found += [word[i : i + n] for n in (1, 2, 3) for i in range(len(word) - n + 1)]
-    found += [f"lexicon {k}" for k in lexicon.get(word, ())]
-    return [crc32(f.encode("utf-8", "replace")) >> (32 - BITS) for f in found]
-
-
 def feature_rows(words: list[str], lexicon: dict[str, tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
-    """The features of all words in one array, and where each word's begin."""
-    rows = [word_features(w, lexicon) for w in words]
-    return np.concatenate([np.array(r, dtype=np.int32) for r in rows]), np.cumsum([0] + [len(r) for r in rows[:-1]])
+    """Hashed features of all words in one array, a word's side by side, and where each word's begin.
+
+    A word has a feature for every run of 1 to 3 of its letters, for its first 1 to 3 and last 1 to
+    4 letters, and for each lexicon that it is in.
+    """
+    letters = np.frombuffer("".join(words).encode("utf-32-le", "replace"), dtype=np.uint32)
+    size = np.array([len(w) for w in words])
+    start = np.cumsum(size) - size
+    owner = np.repeat(np.arange(len(words)), size)
+    left = start[owner] + size[owner] - np.arange(len(letters))  # letters of the word from here on
+    listed = [(i, k) for i, w in enumerate(words) for k in lexicon.get(w, ())]
+    owners, found = [np.array([i for i, _ in listed], dtype=np.int64)], [np.array([k for _, k in listed], dtype=np.uint32)]
+    run = np.zeros(len(letters), dtype=np.uint32)
+    for n in (1, 2, 3, 4):
+        run[: len(letters) - n + 1] = run[: len(letters) - n + 1] * np.uint32(1_000_003) + letters[n - 1 :]
+        whole = np.nonzero(left >= n)[0]
+        first, last = whole[whole == start[owner[whole]]], whole[left[whole] == n]
+        for kind, at in ((1, whole), (2, first), (3, last)):
+            if n < 4 or kind == 3:
+                owners.append(owner[at])
+                found.append(run[at] + np.uint32(1_000_000_007 * (3 * n + kind) % 2**32))
+    owned = np.concatenate(owners)
+    order = np.argsort(owned, kind="stable")
+    hashed = np.concatenate(found)[order] * np.uint32(2_654_435_769)
+    return (hashed >> np.uint32(32 - BITS)).astype(np.int32), np.searchsorted(owned[order], np.arange(len(words)))
 
 
 def forward_backward(fit: np.ndarray, move: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -261,7 +275,7 @@ def language_runs(model: Model, text: str | None) -> list[tuple[str, int]]:
 
 
 def fit_languages(
-    docs: DataFrame, learn: Column | None = None, lang: str = "lang", most: int = 500, most_langs: int = 100
+    docs: DataFrame, learn: Column | None = None, lang: str = "lang", most: int = 1000, most_langs: int = 100
 ) -> Model:
     """Learns from about ``most`` documents of each of the ``most_langs`` most frequent languages.
 
