@@ -47,6 +47,43 @@ def windows(V: np.ndarray, lookback: int):
     return np.ascontiguousarray(W), V[lookback:, 0].copy()
 
 
+def ridge_fit_series(V: np.ndarray, lookback: int, penalty: float, samples: int | None = None):
+    """:func:`ridge_fit` on the first ``samples`` flattened :func:`windows` of a series, without building them.
+
+    Two windows' product is a sum of ``lookback`` neighbours on a diagonal of the rows' products,
+    so it is added up by doubling: 1, 2, 4 and so on neighbours at a time.
+    """
+    n = len(V) - lookback if samples is None else samples
+    rows = V[: n + lookback - 1]
+    part, width, done, K = rows @ rows.T, 1, 0, np.zeros((n, n))
+    while width <= lookback:
+        if lookback & width:
+            K += part[done : done + n, done : done + n]
+            done += width
+        part = part[:-width, :-width] + part[width:, width:]
+        width *= 2
+    y = V[lookback : lookback + n, 0]
+    means = K.mean(axis=0)
+    centred = K - means - means[:, None] + means.mean()
+    alpha = np.linalg.solve(centred + penalty * np.eye(n), y - y.mean())
+    alpha -= alpha.mean()  # the weights are the centred windows' combination
+    w = np.stack([alpha @ V[k : k + n] for k in range(lookback)])
+    mean = np.stack([V[k : k + n].mean(axis=0) for k in range(lookback)])
+    return float(y.mean() - np.sum(mean * w)), w.ravel()
+
+
+def follow(b: float, w: np.ndarray, window: np.ndarray, steps: int) -> np.ndarray:
+    """``steps`` closes of a linear model, each fed back as the next row's close; other features stay."""
+    look, f = window.shape
+    w = w.reshape(look, f)
+    closes = np.concatenate([window[:, 0], np.zeros(steps)])
+    frozen = window[:, 1:]
+    for s in range(steps):
+        closes[look + s] = b + closes[s : s + look] @ w[:, 0] + np.sum(frozen * w[:, 1:])
+        frozen = np.concatenate([frozen[1:], frozen[-1:]])
+    return closes[look:]
+
+
 def _inputs(member: str, W: np.ndarray) -> np.ndarray:
     if member == "ridge_lags":
         return W[:, -LAG_COUNT:, 0]

@@ -168,6 +168,15 @@ def posts_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_sources.posts_scan(read_table(spark, tables_dir, "payloads"))
 
 
+def news_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The universe symbols that each article names, whichever symbol it was fetched for."""
+    from tickerframe.operators import mentions
+
+    columns = ["item_id", "symbol", "date", "headline", "summary"]
+    news = news_from_finnhub(spark, tables_dir).select(columns).union(news_from_articles(spark, tables_dir).select(columns))
+    return mentions.news_mentions(written(news, "news_copies"), _universe(spark, tables_dir))
+
+
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = read_table(spark, tables_dir, "payloads")
     return text_ops.land_social_posts(
@@ -335,6 +344,45 @@ def nightly_forecast(spark: SparkSession, tables_dir: str, trained_until: str |
     return nightly.forecast_from_store(spark, bars, store)
 
 
+def update_models(
+    spark: SparkSession, tables_dir: str, trained_until: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Stores models of the bars up to ``trained_until`` (30 days before the last) and brings them up to date.
+
+    The later bars arrive in ``runs`` parts, in the order of their dates.
+    """
+    from tickerframe.operators import updates
+    from tickerframe.session import new_run_dir
+    from tickerframe.streaming.merge import latest_rows, merge_latest
+
+    bars, store = written(_bars(spark, tables_dir), "price_bars_once"), new_run_dir(spark, "updated_models")
+    last = bars.agg(F.max("date")).scalar()
+    until = F.lit(trained_until).cast("date") if trained_until else F.date_sub(last, 30)
+    key = (["symbol"], ["last_date", "samples"])
+    merge_latest(spark, updates.first_models(bars.filter(F.col("date") <= until)), store, *key)
+    for run in range(1, runs + 1):
+        arrived = F.date_add(until, F.ceil(F.datediff(last, until) * run / runs).cast("int"))
+        known = latest_rows(spark, store, *key)
+        merge_latest(spark, written(updates.updated_models(known, bars.filter(F.col("date") <= arrived)), "model_updates"), store, *key)
+    return updates.coefficients(latest_rows(spark, store, *key))
+
+
+def forecast_own_model(spark: SparkSession, tables_dir: str, fit=None, predict=None) -> DataFrame:
+    """Forecasts from a stored model of the caller's own (default: what followed the most similar windows).
+
+    The models and the symbols whose model failed, with the error, are written.
+    """
+    from tickerframe.operators import own_model
+
+    rows, scalers, vectors = _model_inputs(spark, tables_dir, written(_bars(spark, tables_dir), "price_bars_once"))
+    split = samples.chrono_split(vectors)
+    models = written(own_model.train(vectors, split, fit or own_model.keep_windows), "own_models")
+    paths = own_model.forecast(vectors, rows, scalers, models, predict or own_model.nearest_windows)
+    paths = written(paths, "own_forecasts")
+    written(paths.filter("error IS NOT NULL").select("symbol", "error"), "failed_models")
+    return paths.filter("error IS NULL").drop("error")
+
+
 # ---- simple members on the held-out bars -----------------------------------------------
 
 
@@ -481,6 +529,14 @@ def _feature_table(
     )
 
 
+def _known_features(spark: SparkSession, tables_dir: str, bars: DataFrame) -> DataFrame:
+    from tickerframe.plans import features
+
+    return features.known_features(
+        bars, news_daily(spark, tables_dir), posts_daily(spark, tables_dir), macro_daily_causal(spark, tables_dir)
+    )
+
+
 def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feature_table(spark, tables_dir)
 
@@ -543,6 +599,44 @@ def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") ->
     return spark.read.parquet(f"{root}/summary").filter(F.col("run_id") == run_id)
 
 
+# ---- how good the forecasts are ----------------------------------------------------------------
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end forecasts made with only the data known then, beside the prices that came."""
+    from tickerframe.plans import backtest
+
+    return backtest.walk_forward(_known_features(spark, tables_dir, _bars(spark, tables_dir)))
+
+
+def screen_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly returns of the symbols with the best forecasts; each month's picks are written."""
+    from tickerframe.plans import backtest
+
+    picks = written(backtest.monthly_picks(walk_forward_backtest(spark, tables_dir), _universe(spark, tables_dir)), "month_returns")
+    written(picks.filter("picked").drop("picked"), "month_picks")
+    return backtest.pick_returns(picks)
+
+
+def leakage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test scores of the ensemble's members with and without future data in their preparation."""
+    from tickerframe.plans import backtest, features
+
+    bars = written(_bars(spark, tables_dir), "price_bars_once")
+    vectors = written(features.feature_vectors(_feature_table(spark, tables_dir, bars=bars)), "audit_vectors")
+    return backtest.leakage_audit(vectors, _known_features(spark, tables_dir, bars), samples.chrono_split(vectors))
+
+
+def source_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each data source adds to the forecast; each symbol's errors are written."""
+    from tickerframe.plans import backtest, features
+
+    bars = written(_bars(spark, tables_dir), "price_bars_once")
+    split = samples.chrono_split(features.feature_vectors(_feature_table(spark, tables_dir, bars=bars)))
+    errors = backtest.source_errors(_known_features(spark, tables_dir, bars), split)
+    return backtest.source_ablation(written(errors, "source_errors"))
+
+
 # ---- ensemble models -------------------------------------------------------------------------
 
 
