@@ -19,9 +19,9 @@ import numpy as np
 
 MEMBERS = ["drift", "ar1", "ridge_lags", "ridge_features", "gd_window"]
 RIDGE_PENALTY = 0.001
-LAG_COUNT = 5
-MAX_EPOCHS = 50
-PATIENCE = 15
+#: What a caller can set for the members: the penalty of both ridges, the closes that ``ridge_lags``
+#: sees, and how long ``gd_window`` trains at most and without getting better.
+DEFAULTS = {"ridge_penalty": RIDGE_PENALTY, "lags": 5, "max_epochs": 50, "patience": 15}
 
 
 def ridge_fit(X: np.ndarray, y: np.ndarray, penalty: float = RIDGE_PENALTY):
@@ -84,9 +84,9 @@ def follow(b: float, w: np.ndarray, window: np.ndarray, steps: int) -> np.ndarra
     return closes[look:]
 
 
-def _inputs(member: str, W: np.ndarray) -> np.ndarray:
+def _inputs(member: str, W: np.ndarray, lags: int) -> np.ndarray:
     if member == "ridge_lags":
-        return W[:, -LAG_COUNT:, 0]
+        return W[:, -lags:, 0]
     if member == "ridge_features":
         return W[:, -1, :]
     if member == "gd_window":
@@ -133,11 +133,15 @@ def _gd(X, y, Xv, yv, max_epochs: int, patience: int):
     return np.concatenate([[best[2]], best[1]]), history, best[3]
 
 
-def fit(member: str, W: np.ndarray, y: np.ndarray, Wv: np.ndarray, yv: np.ndarray):
-    """Fit one member; returns (params, history, best_epoch). Raises on empty training data."""
+def fit(member: str, W: np.ndarray, y: np.ndarray, Wv: np.ndarray, yv: np.ndarray, config: dict | None = None):
+    """Fit one member; returns (params, history, best_epoch). Raises on empty training data.
+
+    ``config`` replaces some of :data:`DEFAULTS`.
+    """
     if len(y) == 0:
         raise ValueError("no training samples")
-    X = _inputs(member, W)
+    config = DEFAULTS | (config or {})
+    X = _inputs(member, W, config["lags"])
     if member == "drift":
         params = np.array([float(np.mean(y - X[:, 0]))])
         history, best = [], 1
@@ -150,11 +154,11 @@ def fit(member: str, W: np.ndarray, y: np.ndarray, Wv: np.ndarray, yv: np.ndarra
             params = np.array([float(np.mean(y) - slope * np.mean(x)), slope])
         history, best = [], 1
     elif member in ("ridge_lags", "ridge_features"):
-        b, w = ridge_fit(X, y)
+        b, w = ridge_fit(X, y, config["ridge_penalty"])
         params = np.concatenate([[b], w])
         history, best = [], 1
     else:
-        params, history, best = _gd(X, y, _inputs(member, Wv), yv, MAX_EPOCHS, PATIENCE)
+        params, history, best = _gd(X, y, _inputs(member, Wv, config["lags"]), yv, config["max_epochs"], config["patience"])
     if not history:
         p, pv = predict(member, params, W), predict(member, params, Wv)
         r, rv = p - y, pv - yv
@@ -171,7 +175,7 @@ def predict(member: str, params: np.ndarray, W: np.ndarray) -> np.ndarray:
     """Predictions for a stack of windows (k, L, f)."""
     if len(W) == 0:
         return np.empty(0)
-    X = _inputs(member, W)
+    X = _inputs(member, W, len(params) - 1)
     if member == "drift":
         return X[:, 0] + params[0]
     return params[0] + X @ params[1:]

@@ -30,15 +30,7 @@ MODEL_SCHEMA = (
 
 
 def default_config() -> str:
-    return json.dumps(
-        {
-            "ridge_penalty": estimators.RIDGE_PENALTY,
-            "lags": estimators.LAG_COUNT,
-            "max_epochs": estimators.MAX_EPOCHS,
-            "patience": estimators.PATIENCE,
-        },
-        sort_keys=True,
-    )
+    return json.dumps(estimators.DEFAULTS, sort_keys=True)
 
 
 def _train_group(lookback: int, members: list[str], config: str):
@@ -60,7 +52,7 @@ def _train_group(lookback: int, members: list[str], config: str):
                 "train_rows": len(yt), "val_rows": len(yv),
             }
             try:
-                params, history, best = from_est.fit(m, Wt, yt, Wv, yv)
+                params, history, best = from_est.fit(m, Wt, yt, Wv, yv, json.loads(config))
                 pv = from_est.predict(m, params, Wv)
                 val = float(np.mean((pv - yv) ** 2)) if len(yv) else None
                 rows.append({**base, "params": params.tolist(), "n_params": len(params), "best_epoch": best,
@@ -81,7 +73,11 @@ def train_ensemble(
     members: list[str] = estimators.MEMBERS,
     config: str | None = None,
 ) -> DataFrame:
-    """Fit every member on each symbol's training samples; the test samples validate."""
+    """Fit every member on each symbol's training samples; the test samples validate.
+
+    ``config`` is a JSON object with any of the settings in
+    :data:`tickerframe.functions.estimators.DEFAULTS`; it is stored with the models.
+    """
     config = config or default_config()
     n_train = split.filter(F.col("part") == "train").groupBy("symbol").agg(F.count(F.lit(1)).alias("n_train"))
     clean = vectors.filter(F.forall("v", lambda x: x.isNotNull()))

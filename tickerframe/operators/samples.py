@@ -162,12 +162,12 @@ def chrono_split(
 def validate_samples(universe: DataFrame, vectors: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """Per universe symbol: counts of usable inputs and targets, and whether they match.
 
-    Each complete row after the first ``lookback`` gives one input and one target.
+    Each complete row after the first ``lookback`` has an input before it; its own close is the target.
     """
-    rows = _complete(vectors).groupBy("symbol").agg(F.greatest(F.count(F.lit(1)) - lookback, F.lit(0)).alias("n"))
-    n = F.coalesce("n", F.lit(0).cast("long"))
-    found = universe.select("symbol").distinct().join(rows, "symbol", "left")
-    return found.select("symbol", n.alias("n_x"), n.alias("n_y"), (n > 0).alias("ok"))
+    usable = _numbered(vectors, lookback).filter("idx >= 0")
+    counts = usable.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_x"), F.count(F.get("v", F.lit(0))).alias("n_y"))
+    found = universe.select("symbol").distinct().join(counts, "symbol", "left").fillna(0, ["n_x", "n_y"])
+    return found.withColumn("ok", (F.col("n_x") > 0) & (F.col("n_x") == F.col("n_y")))
 
 
 # ---- reference statements in DuckDB SQL (default parameters) ---------------------------

@@ -28,7 +28,8 @@ RESULT_SCHEMA = (
     "symbol string, mode string, status string, n_features int, last_date date,"
     " current_price double, predicted_price double, predicted_std double, return_pct double,"
     " metrics struct<mse: double, mae: double, mape: double, r2: double, directional_accuracy: double>,"
-    " forecast_dates array<date>, forecast_prices array<double>, forecast_std array<double>"
+    " forecast_dates array<date>, forecast_prices array<double>, forecast_std array<double>,"
+    " history array<struct<member: string, epoch: int, loss: double, val_loss: double>>, error string"
 )
 
 
@@ -67,7 +68,7 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
             "symbol": symbol, "mode": mode, "status": "ok", "n_features": len(pdf["features"].iloc[0]),
             "last_date": last_date, "current_price": float(pdf["close"].iloc[-1]),
             "predicted_price": None, "predicted_std": None, "return_pct": None, "metrics": None,
-            "forecast_dates": [], "forecast_prices": [], "forecast_std": [],
+            "forecast_dates": [], "forecast_prices": [], "forecast_std": [], "history": [], "error": None,
         }
         try:
             lo, rng = float(pdf["close_min"].iloc[0]), float(pdf["close_range"].iloc[0])
@@ -77,7 +78,7 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
             n = len(y)
             n_train = int(np.floor(n * ratio))
             if n_train < lookback or n - n_train < min_test:
-                out["status"] = "bad_split"
+                out["status"], out["error"] = "bad_split", f"{n} samples are too few"
                 return pd.DataFrame([out])
             Wt, yt, Wv, yv = W[:n_train], y[:n_train], W[n_train:], y[n_train:]
             members = ["ridge_window"] if mode == "single" else estimators.MEMBERS
@@ -89,15 +90,18 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
                         b, w = estimators.ridge_fit(Wt.reshape(len(yt), -1), yt)
                         params = np.concatenate([[b], w])
                         pred = b + Wv.reshape(len(yv), -1) @ w
+                        fitted_part = b + Wt.reshape(len(yt), -1) @ w
+                        epochs = [(1, np.mean((fitted_part - yt) ** 2), np.mean((pred - yv) ** 2))]
                     else:
-                        params, _, _ = estimators.fit(m, Wt, yt, Wv, yv)
+                        params, epochs, _ = estimators.fit(m, Wt, yt, Wv, yv)
                         pred = estimators.predict(m, params, Wv)
                     if not np.all(np.isfinite(pred)):
                         raise FloatingPointError("non-finite prediction")
                     fitted[m] = params
+                    out["history"] += [{"member": m, "epoch": e, "loss": float(a), "val_loss": float(v)} for e, a, v, *_ in epochs]
                     per_member.append(_metrics(yv * rng + lo, pred * rng + lo, mode == "single"))
-                except Exception:
-                    continue
+                except Exception as e:  # the other members go on
+                    out["error"] = f"{m}: {type(e).__name__}: {e}"
             if not fitted:
                 out["status"] = "no_model"
                 return pd.DataFrame([out])
@@ -120,7 +124,7 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
             else:
                 means, stds, _ = estimators.recursive_forecast(fitted, seed, horizon)
             if not means:
-                out["status"] = "no_forecast"
+                out["status"], out["error"] = "no_forecast", "no finite prediction"
                 return pd.DataFrame([out])
             prices = [m * rng + lo for m in means]
             out["forecast_prices"] = prices
@@ -130,11 +134,11 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
             out["predicted_std"] = out["forecast_std"][-1]
             cur = out["current_price"]
             if cur == 0:
-                out["status"] = "zero_price"
+                out["status"], out["error"] = "zero_price", "the last price is 0"
             else:
                 out["return_pct"] = 100.0 * (prices[-1] - cur) / cur
-        except Exception:
-            out["status"] = "error"
+        except Exception as e:
+            out["status"], out["error"] = "error", f"{type(e).__name__}: {e}"
         return pd.DataFrame([out])
 
     return analyze
@@ -177,6 +181,28 @@ def run_summary(universe: DataFrame, bars: DataFrame, gate: DataFrame, split: Da
     return j.select("symbol", status.alias("status"))
 
 
+#: The stage of a run in which an analysis status arises.
+STAGES = {"bad_split": "samples", "no_model": "training", "no_forecast": "forecast", "zero_price": "forecast", "error": "training"}
+
+
+def run_outcomes(universe: DataFrame, bars: DataFrame, results: DataFrame) -> DataFrame:
+    """``symbol, stage, reason`` for every universe symbol: how far it came in a run, and why no further.
+
+    The stages are ``prices``, ``history``, ``samples``, ``training``, ``forecast`` and, for symbols
+    with a forecast, ``done``.
+    """
+    known = bars.groupBy("symbol").agg(F.count("close").alias("closes"))
+    stage = F.coalesce(F.create_map(*[F.lit(x) for pair in STAGES.items() for x in pair])[F.col("status")], F.lit("done"))
+    found = universe.select("symbol").distinct().join(known, "symbol", "left").join(results.select("symbol", "status", "error"), "symbol", "left")
+    return found.select(
+        "symbol",
+        F.when(F.col("closes").isNull(), "prices").when(F.col("status").isNull(), "history").otherwise(stage).alias("stage"),
+        F.when(F.col("closes").isNull(), "no price bars")
+        .when(F.col("status").isNull(), F.concat(F.col("closes").cast("string"), F.lit(" closes are too few")))
+        .otherwise(F.col("error")).alias("reason"),
+    )
+
+
 def price_path(bars: DataFrame, forecast: DataFrame) -> DataFrame:
     """History then forecast as one labelled series per symbol; the last history date is marked."""
     hist = bars.filter(F.col("close").isNotNull()).select(

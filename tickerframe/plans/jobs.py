@@ -562,20 +562,21 @@ def analyze_symbols_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") -> DataFrame:
-    """Universe and period to ranked report tables, written under one run id.
+    """Universe and period to the ranked report tables of one run, published together.
 
-    Writes the summary, detail and price-path tables to ``<output>/report/<table>/run_id=...``
-    and returns the ranked summary with its run id.
+    Tables: ``summary``, ``detail``, ``price_path``, ``training`` (losses by epoch), ``outcomes`` (how far
+    each universe symbol came, and why) and ``totals`` of these. See :mod:`tickerframe.plans.reports`.
     """
     from tickerframe.operators import ranking
-    from tickerframe.plans import analysis
+    from tickerframe.plans import analysis, reports
     from tickerframe.session import output_root
 
     universe_df = _universe(spark, tables_dir)
     bars = written(_bars(spark, tables_dir), "price_bars_once")
-    results = analyze_symbols(spark, tables_dir, mode=mode, bars=bars).filter(F.col("return_pct").isNotNull())
-    results = checkpointed(results.join(universe_df.select("symbol").distinct(), "symbol", "left_semi"))
-    ranked = ranking.top_returns(results.select("symbol", "current_price", "return_pct"), universe_df)
+    analyzed = written(analyze_symbols(spark, tables_dir, mode=mode, bars=bars), "report_results")
+    listed = analyzed.join(universe_df.select("symbol").distinct(), "symbol", "left_semi")
+    results = listed.filter(F.col("return_pct").isNotNull())
+    ranked = written(ranking.top_returns(results.select("symbol", "current_price", "return_pct"), universe_df), "report_ranked")
     metrics = results.select(
         "symbol", F.col("metrics.r2").alias("r2"), F.col("metrics.directional_accuracy").alias("directional_accuracy")
     )
@@ -584,19 +585,22 @@ def screen_report(spark: SparkSession, tables_dir: str, mode: str = "single") ->
         F.inline(F.arrays_zip(F.col("forecast_dates").alias("date"), F.col("forecast_prices").alias("price"),
                               F.col("forecast_std").alias("std"))),
     )
-    run_id = analysis.run_id_now()
-    root = f"{output_root(spark)}/report"
+    chosen = ranked.select("symbol")
+    outcomes = analysis.run_outcomes(universe_df, bars, listed)
     tables = {
         "summary": ranking.summary_table(ranked),
         "detail": ranking.detail_table(ranked, metrics),
         "price_path": analysis.price_path(
-            bars.join(ranked.select("symbol"), "symbol", "left_semi"),
-            forecast.join(ranked.select("symbol"), "symbol", "left_semi"),
+            bars.join(chosen, "symbol", "left_semi"), forecast.join(chosen, "symbol", "left_semi")
         ),
+        "training": listed.select("symbol", F.inline("history")),
+        "outcomes": outcomes,
+        "totals": outcomes.groupBy("stage").agg(F.count(F.lit(1)).alias("symbols")),
     }
-    for name, df in tables.items():
-        df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{root}/{name}")
-    return spark.read.parquet(f"{root}/summary").filter(F.col("run_id") == run_id)
+    root, run_id = f"{output_root(spark)}/report", analysis.run_id_now()
+    period = bars.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    reports.publish(tables, period, root, run_id)
+    return reports.read_report(spark, root, "summary", run_id)
 
 
 # ---- how good the forecasts are ----------------------------------------------------------------
