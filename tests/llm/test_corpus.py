@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tickerframe.llm import (
@@ -213,13 +214,23 @@ def test_pieces_restore_every_text_and_score_best(spark, odd):
     scored = {"▁": (-3.0, 0), "a": (-2.0, 1), "b": (-2.5, 2), "ab": (-3.0, 3), "▁a": (-4.0, 4), "ba": (-1.0, 5), "▁ab": (-9.0, 6)}
     pieces = sentence_pieces.Pieces(scored, list(range(100, 356)))
     score = {i: s for s, i in scored.values()}
-    words = ["▁" + "".join(x) for n in range(5) for x in itertools.product("ab", repeat=n)]
+    words = [" " + "".join(x) for n in range(5) for x in itertools.product("ab", repeat=n)]
 
     def best(word):
         return max((scored[word[:k]][0] + best(word[k:]) for k in range(1, len(word) + 1) if word[:k] in scored), default=0 if not word else -99)
 
     for word, ids in pieces.segment(words).items():
-        assert sum(score[i] for i in np.frombuffer(ids, "<i4").tolist()) == pytest.approx(best(word))
+        assert sum(score[i] for i in np.frombuffer(ids, "<i4").tolist()) == pytest.approx(best(word.replace(" ", "▁")))
+
+
+def test_no_more_pieces_than_the_vocabulary_gives_by_merging(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    by_merging = SentencePieceProcessor(model_file=path)
+    texts = [" ".join(r.text.split()) for r in docs.where("text IS NOT NULL").collect()]
+    pieces = sentence_pieces.Pieces.load(path)
+    found = pieces.segment({w for t in texts for w in sentence_pieces.WORD.findall(" " + t)})
+    own = sum(len(found[w]) // 4 for t in texts for w in sentence_pieces.WORD.findall(" " + t))
+    assert own <= sum(map(len, by_merging.encode(texts)))
 
 
 def test_held_out_quality_and_toxicity(spark, data_root):

@@ -1,13 +1,16 @@
 """SentencePiece encoding and decoding of whole texts, without loss.
 
-A word, marked at its start, is cut into the pieces of a vocabulary whose scores add up to the
+A word with the blank before it is cut into the pieces of a vocabulary whose scores add up to the
 most (Viterbi). The distinct words of a batch are sorted, which walks their trie depth-first:
 each word takes over the forward scores of the beginning that it shares with the one before.
 """
 
 from __future__ import annotations
 
+import math
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,55 +22,71 @@ from sentencepiece import SentencePieceProcessor
 
 from tickerframe.llm.common import table
 
-MARK = "▁"  # stands for the blank before a word
+MARK = "▁"  # stands for the blank before a word in vocabularies
+#: A word with its blank, a blank alone, or line feeds, which no piece contains.
+WORD = re.compile(" ?[^ \n]+| |\n+")
+LONG = 60  # longer words are not remembered
 
 
 class Pieces:
     """A vocabulary: ``scored`` maps a piece to its score and id, ``single`` a byte value to its id."""
 
     def __init__(self, scored: dict[str, tuple[float, int]], single: list[int]):
-        self.scored, self.single = scored, single
-        self.longest = max(map(len, scored), default=1)
+        self.single = single
         self.rare = min((s for s, _ in scored.values()), default=0.0) - 10.0  # cost of a byte on its own
+        plain = {(" " + p[1:] if p[0] == MARK else p): found for p, found in scored.items() if MARK not in p[1:]}
+        #: All endings of pieces, so that a search backwards knows when to stop.
+        self.endings: dict[str, tuple[float, int] | None] = {p[i:]: None for p in plain for i in range(len(p))}
+        self.endings |= plain
         self.written = {i: p.replace(MARK, " ").encode() for p, (_, i) in scored.items()}
         self.written |= {i: bytes([b]) for b, i in enumerate(single)}
 
     @classmethod
     def load(cls, path: str) -> Pieces:
+        """Reads a model file.
+
+        A vocabulary made by merging pairs scores its pieces by whole numbers, -1 for the first merge,
+        -2 for the second and so on. These are ranks, not log-probabilities, and adding them up would
+        favour short pieces; so a piece's probability is taken to fall with its rank, as word
+        frequencies do.
+        """
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         single = {model.id_to_piece(i): i for i in ids if model.is_byte(i)}
         ordinary = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        return cls(
-            {model.id_to_piece(i): (model.get_score(i), i) for i in ordinary}, [single[f"<0x{b:02X}>"] for b in range(256)]
-        )
+        score = {i: model.get_score(i) for i in ordinary}
+        if all(s.is_integer() for s in score.values()):
+            score = {i: -math.log(1000 - s) for i, s in score.items()}
+        return cls({model.id_to_piece(i): (s, i) for i, s in score.items()}, [single[f"<0x{b:02X}>"] for b in range(256)])
 
     def segment(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The best pieces of each marked word, as packed unsigned ints; of equal cuts the first found."""
-        out, before = {}, ""
+        """The best pieces of each word, as packed ints; of equal cuts the one with the shorter last piece."""
+        out, before, endings = {}, "", self.endings
         best, ids, starts = [0.0], [()], [0]  # by end: forward score, ids of the last piece and its start
         for word in sorted(words):
-            end = 0
-            while end < min(len(word), len(before)) and word[end] == before[end]:
-                end += 1
-            del best[end + 1 :], ids[end + 1 :], starts[end + 1 :]
-            for end in range(end + 1, len(word) + 1):
-                raw = word[end - 1].encode("utf-8", "replace") if end > 1 else b" "
-                top, own, at = best[end - 1] + self.rare * len(raw), tuple(self.single[b] for b in raw), end - 1
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    found = self.scored.get(piece)
-                    # The mark is a blank at a word's start only; elsewhere it is spelled in bytes.
-                    if found and best[start] + found[0] > top and MARK not in piece[start == 0 :]:
-                        top, own, at = best[start] + found[0], (found[1],), start
+            same = len(os.path.commonprefix((word, before)))
+            del best[same + 1 :], ids[same + 1 :], starts[same + 1 :]
+            for end in range(same + 1, len(word) + 1):
+                top, own, at = -math.inf, None, end - 1
+                for start in range(end - 1, -1, -1):
+                    found = endings.get(word[start:end], endings)
+                    if found is endings:  # no piece ends like this
+                        break
+                    if found and best[start] + found[0] > top:
+                        top, own, at = best[start] + found[0], found[1], start
+                if own is None:
+                    raw = word[end - 1].encode("utf-8", "replace")
+                    top, own = best[end - 1] + self.rare * len(raw), tuple(self.single[b] for b in raw)
                 best.append(top)
                 ids.append(own)
                 starts.append(at)
-            parts, end = [], len(word)
+            parts, end = array("i"), len(word)
             while end:
-                parts.append(ids[end])
+                own = ids[end]
+                parts.extend(own[::-1]) if isinstance(own, tuple) else parts.append(own)
                 end = starts[end]
-            out[word] = np.array([i for part in reversed(parts) for i in part], dtype="<i4").tobytes()
+            parts.reverse()
+            out[word] = parts.tobytes()
             before = word
         return out
 
@@ -76,25 +95,31 @@ class Pieces:
         return b"".join(self.written.get(i, b"") for i in ids).decode("utf-8", "replace")[1:]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", most: int = 500_000) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", room: int = 1 << 27) -> DataFrame:
     """``docs`` with ``piece_ids`` (array<int>) in place of the text; null for a null text.
 
-    An empty text has the pieces of one blank, which every text starts with. An input column
-    called ``piece_ids`` is replaced. Each task remembers the pieces of up to ``most`` words.
+    An empty text has the pieces of one blank, which every text starts with. Texts of any length
+    are encoded whole. An input column called ``piece_ids`` is replaced. Each task remembers the
+    pieces of the words that it has met until they take up about ``room`` bytes.
     """
     carried = [f for f in docs.schema if f.name != text and f.name.lower() != "piece_ids"]
     schema = StructType([*carried]).add("piece_ids", ArrayType(IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = Pieces.load(vocabulary), {}
+        pieces, known, held = Pieces.load(vocabulary), {}, 0
         for whole in batches:
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
-                texts = [t if t is None else [MARK + w for w in t.split(" ")] for t in batch.column(0).to_pylist()]
-                if len(known) > most:
-                    known = {}
-                known |= pieces.segment({w for words in texts if words for w in words if w not in known})
+                texts = [t if t is None else WORD.findall(" " + t) for t in batch.column(0).to_pylist()]
+                if held > room:
+                    known, held = {}, 0
+                new = pieces.segment({w for words in texts if words for w in words if w not in known})
+                known |= new
                 packed = [None if t is None else b"".join(map(known.__getitem__, t)) for t in texts]
+                for w in new:
+                    if len(w) > LONG:
+                        del known[w]
+                held += 250 * len(new)
                 ends = np.cumsum([0, *(len(p or b"") // 4 for p in packed)], dtype=np.int32)
                 ids = np.frombuffer(b"".join(p or b"" for p in packed), dtype="<i4")
                 missing = pa.array([p is None for p in packed], pa.bool_())
