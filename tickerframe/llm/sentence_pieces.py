@@ -16,8 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from tickerframe.llm.common import table
@@ -38,8 +37,9 @@ class Pieces:
         #: All endings of pieces, so that a search backwards knows when to stop.
         self.endings: dict[str, tuple[float, int] | None] = {p[i:]: None for p in plain for i in range(len(p))}
         self.endings |= plain
-        self.written = {i: p.replace(MARK, " ").encode() for p, (_, i) in scored.items()}
-        self.written |= {i: bytes([b]) for b, i in enumerate(single)}
+        written = {i: p.replace(MARK, " ").encode() for p, (_, i) in scored.items()}
+        written |= {i: bytes([b]) for b, i in enumerate(single)}
+        self.written = [written.get(i, b"") for i in range(max(written, default=-1) + 1)]
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -61,55 +61,70 @@ class Pieces:
 
     def segment(self, words: Iterable[str]) -> dict[str, bytes]:
         """The best pieces of each word, as packed ints; of equal cuts the one with the shorter last piece."""
-        out, before, endings = {}, "", self.endings
-        best, ids, starts = [0.0], [()], [0]  # by end: forward score, ids of the last piece and its start
+        out, before, ending = {}, "", self.endings.get
+        best, last, starts = [0.0], [()], [0]  # by end: forward score, the last piece and its start
         for word in sorted(words):
-            same = len(os.path.commonprefix((word, before)))
-            del best[same + 1 :], ids[same + 1 :], starts[same + 1 :]
+            same = 0
+            for a, b in zip(word, before):  # not strict: the shorter one ends it
+                if a != b:
+                    break
+                same += 1
+            more = len(word) + 1 - len(best)
+            if more > 0:
+                best, last, starts = best + [0.0] * more, last + [()] * more, starts + [0] * more
             for end in range(same + 1, len(word) + 1):
                 top, own, at = -math.inf, None, end - 1
                 for start in range(end - 1, -1, -1):
-                    found = endings.get(word[start:end], endings)
-                    if found is endings:  # no piece ends like this
+                    found = ending(word[start:end], 0)
+                    if found:
+                        score = best[start] + found[0]
+                        if score > top:
+                            top, own, at = score, found[1], start
+                    elif found == 0:  # no piece ends like this
                         break
-                    if found and best[start] + found[0] > top:
-                        top, own, at = best[start] + found[0], found[1], start
                 if own is None:
                     raw = word[end - 1].encode("utf-8", "replace")
                     top, own = best[end - 1] + self.rare * len(raw), tuple(self.single[b] for b in raw)
-                best.append(top)
-                ids.append(own)
-                starts.append(at)
-            parts, end = array("i"), len(word)
+                best[end], last[end], starts[end] = top, own, at
+            parts, end = [], len(word)
             while end:
-                own = ids[end]
-                parts.extend(own[::-1]) if isinstance(own, tuple) else parts.append(own)
+                own = last[end]
+                if isinstance(own, tuple):
+                    parts += own[::-1]
+                else:
+                    parts.append(own)
                 end = starts[end]
             parts.reverse()
-            out[word] = parts.tobytes()
+            out[word] = array("i", parts).tobytes()
             before = word
         return out
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded; unknown ids are skipped."""
-        return b"".join(self.written.get(i, b"") for i in ids).decode("utf-8", "replace")[1:]
+        known = ids[(ids >= 0) & (ids < len(self.written))]
+        return b"".join(map(self.written.__getitem__, known.tolist())).decode("utf-8", "replace")[1:]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", room: int = 1 << 27) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: str, text: str = "text", restored: str | None = None, room: int = 1 << 27
+) -> DataFrame:
     """``docs`` with ``piece_ids`` (array<int>) in place of the text; null for a null text.
 
     An empty text has the pieces of one blank, which every text starts with. Texts of any length
     are encoded whole. An input column called ``piece_ids`` is replaced. Each task remembers the
-    pieces of the words that it has met until they take up about ``room`` bytes.
+    pieces of the words that it has met until they take up about ``room`` bytes. ``restored`` names
+    a column that tells whether decoding the ids gives back the very text (null for a null text).
     """
-    carried = [f for f in docs.schema if f.name != text and f.name.lower() != "piece_ids"]
+    made_here = {"piece_ids", (restored or "piece_ids").lower()}
+    carried = [f for f in docs.schema if f.name != text and f.name.lower() not in made_here]
     schema = StructType([*carried]).add("piece_ids", ArrayType(IntegerType()))
+    schema = schema.add(restored, BooleanType()) if restored else schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known, held = Pieces.load(vocabulary), {}, 0
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
                 texts = [t if t is None else WORD.findall(" " + t) for t in batch.column(0).to_pylist()]
                 if held > room:
                     known, held = {}, 0
@@ -124,7 +139,14 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", room: int
                 ids = np.frombuffer(b"".join(p or b"" for p in packed), dtype="<i4")
                 missing = pa.array([p is None for p in packed], pa.bool_())
                 made = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=missing)
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], made], names=schema.names)
+                columns = [*batch.columns[1:], made]
+                if restored:
+                    same = [
+                        None if p is None else pieces.decode(np.frombuffer(p, dtype="<i4")) == t
+                        for p, t in zip(packed, batch.column(0).to_pylist(), strict=True)
+                    ]
+                    columns.append(pa.array(same, pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.select(text, *[f.name for f in carried]).mapInArrow(encode, schema)
 
@@ -141,7 +163,7 @@ def decode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
             ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
             missing = column.is_null().to_pylist()
             spans = zip(missing, ends[:-1], ends[1:], strict=True)
-            texts = [None if null else pieces.decode(ids[start:end].tolist()) for null, start, end in spans]
+            texts = [None if null else pieces.decode(ids[start:end]) for null, start, end in spans]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], names=schema.names)
 
     return docs.select("piece_ids", *[f.name for f in carried]).mapInArrow(decode, schema)
@@ -151,8 +173,4 @@ def document_pieces(spark: SparkSession, tables: str, vocabulary: str | None = N
     """Every document's piece ids, and whether decoding them gives back the very text."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_texts(docs.withColumn("checksum", F.xxhash64("text")), path)
-    decoded = decode_texts(encoded.withColumn("kept_ids", F.col("piece_ids")), path)
-    return decoded.select(
-        "doc_id", F.col("kept_ids").alias("piece_ids"), (F.xxhash64("text") == F.col("checksum")).alias("restored")
-    )
+    return encode_texts(docs, path, restored="restored").select("doc_id", "piece_ids", "restored")
