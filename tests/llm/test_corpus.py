@@ -336,3 +336,31 @@ def test_pipeline_keeps_clean_texts_and_drops_copies(spark, sf0001):
     assert len(set(squeezed)) == len(squeezed)
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, sf0001)
     assert packed.select("doc_id").distinct().count() == kept.count()
+
+
+def test_quality_features_do_not_depend_on_the_parts_of_a_text(monkeypatch):
+    text = "the the cat sat on on the extraordinarily long mat \n été été " * 40
+    whole = np.sort(np.concatenate(list(quality_model.features(text))))
+    for size in (1, 7, 100, 1000):
+        monkeypatch.setattr(quality_model, "CHUNK", size)
+        parts = list(quality_model.features(text))
+        assert len(parts) > 1 and np.array_equal(np.sort(np.concatenate(parts)), whole)
+
+
+def test_columns_of_the_caller_come_back_unchanged(spark):
+    # The key in the text is made up.
+    rows = [(1, "a b", "mine", 7, "own"), (2, "a  b", "mine", 8, "own"), (3, "password = hunter22 x", "mine", 9, "own"), (4, None, "mine", 1, "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, group_size long, secrets string")
+    kept = sorted(map(tuple, exact_copies.drop_copies(docs).collect()))
+    assert kept == [rows[1], rows[2], rows[3]]
+    masked = {r.doc_id: r for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked[3].text == "[secret] x" and {r.secrets for r in masked.values()} == {"own"} and tuple(masked[4]) == rows[3]
+    pieces = spark.createDataFrame([(i, 500 + i, -i) for i in range(20)], "id long, length long, _block long")
+    packed = packing.pack(pieces, ["id"], capacity=2048).collect()
+    assert {r.id: r._block for r in packed} == {i: -i for i in range(20)}
+
+
+def test_more_frequent_texts_than_one_broadcast_held_before(spark):
+    copies = spark.range(24_000).selectExpr("id AS doc_id", "concat('text ', id % 600) AS text")
+    got = exact_copies.mark_copies(copies)
+    assert got.where("kept").count() == 600 and got.where("group_size <> 40 OR keep_id <> doc_id % 600").count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,26 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def set_apart(df: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with the columns called like one of ``names`` renamed, and the old name of each renamed one.
+
+    Lets an operator add columns of those names without touching the caller's; ``put_back`` undoes it.
+    """
+    wanted = {n.lower() for n in names}
+    old = {}
+    for c in df.columns:
+        if c.lower() in wanted:
+            new = free_name(df, f"_own_{c}")
+            df, old[new] = df.withColumnRenamed(c, new), c
+    return df, old
+
+
+def put_back(df: DataFrame, columns: list[str], old: dict[str, str]) -> DataFrame:
+    """The ``columns`` that the caller had, under their own names."""
+    new = {c: n for n, c in old.items()}
+    return df.select([F.col(new.get(c, c)).alias(c) for c in columns])
+
+
 def without_space(text: Column) -> Column:
     """The text with every white-space character deleted; null counts as empty."""
     out = F.coalesce(text, F.lit(""))

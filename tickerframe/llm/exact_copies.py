@@ -11,20 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerframe.llm.common import free_name, table, without_space
+from tickerframe.llm.common import free_name, put_back, set_apart, table, without_space
 
 ADDED = ("keep_id", "group_size", "kept", "text_sha256")
 
 
 def mark_copies(
-    df: DataFrame, text: str = "text", key: str = "doc_id", frequent: int = 256, tracked: int = 4096
+    df: DataFrame, text: str = "text", key: str = "doc_id", tracked: int = 4096
 ) -> DataFrame:
     """``df`` with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``; no row is dropped.
 
     Of equal texts the one with the most characters stays, then the one with the smallest
     ``key`` (nulls last); among rows that also share the key, one stays. A null text is empty,
     and all empty texts are equal. Input columns with the names of the results are replaced.
-    At most ``frequent`` digests are broadcast; the sketch holds ``tracked`` counters.
+    The sketch holds ``tracked`` counters, and all digests in it are broadcast. A digest that it has
+    lost has at most a share of about 1 / ``tracked`` of the rows.
     """
     rows = df.select([c for c in df.columns if c.lower() not in ADDED])
     chars, win_chars, win_id, win_size = (
@@ -34,7 +35,7 @@ def mark_copies(
         "text_sha256": F.sha2(without_space(F.col(text)), 256),
         chars: F.length(F.coalesce(F.col(text), F.lit(""))),
     })
-    found = rows.agg(F.expr(f"approx_top_k(text_sha256, {frequent}, {tracked})")).first()[0] or []
+    found = rows.agg(F.expr(f"approx_top_k(text_sha256, {tracked}, {tracked})")).first()[0] or []
     often = [x["item"] for x in found if x["count"] > 32]
     best = F.min(F.struct((-F.col(chars)).alias("c"), F.col(key).isNull().alias("n"), F.col(key).alias("id")))
     winners = (
@@ -66,9 +67,14 @@ def mark_copies(
 
 
 def drop_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows of ``df`` that :func:`mark_copies` keeps, with the columns of ``df``."""
-    marked = mark_copies(df, text, key).where("kept")
-    return marked.select([c for c in df.columns if c in marked.columns])
+    """One row of ``df`` for each text, with all its columns as they were.
+
+    Of equal texts, white space aside, the longest stays, then the one with the smallest ``key``.
+    Null and empty texts are equal, so one of them stays; long texts are compared whole.
+    """
+    rows, old = set_apart(df, ADDED)
+    named = {c: n for n, c in old.items()}
+    return put_back(mark_copies(rows, named.get(text, text), named.get(key, key)).where("kept"), df.columns, old)
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

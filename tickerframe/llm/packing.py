@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tickerframe.llm.common import table, word_tokenizer
+from tickerframe.llm.common import set_apart, table, word_tokenizer
 from tickerframe.llm.word_ids import WordIds
 from tickerframe.session import written
 
@@ -117,6 +117,8 @@ def pack(
     stay open. Input columns called ``sequence_id`` or ``offset`` are replaced.
     """
     pieces = pieces.select([c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")])
+    pieces, old = set_apart(pieces, ("_block", "_island", "_parent", "_bin"))
+    key = [{c: n for n, c in old.items()}.get(c, c) for c in key]
     blocks = max(1, pieces.count() // items)
     names = pieces.columns
     extra = [StructField(c, LongType()) for c in ("_block", "_island", "_parent", "_bin")]
@@ -167,7 +169,8 @@ def pack(
             "offset", pa.array(before - before[first])
         )
 
-    return elites.join(best, ["_block", "_island"]).groupBy("_block").applyInArrow(place, out)
+    packed = elites.join(best, ["_block", "_island"]).groupBy("_block").applyInArrow(place, out)
+    return packed.withColumnsRenamed(old)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = 2048) -> DataFrame:

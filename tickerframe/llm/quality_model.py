@@ -8,6 +8,7 @@ is linear in the mean, scoring needs one learned weight for each hashed feature.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +22,18 @@ from tickerframe.llm.common import fold, labelled_sample, table
 BITS = 17
 POWERS = np.array([pow(1_000_003, k, 1 << 32) for k in range(64)], dtype=np.uint32)
 CHUNK = 1 << 20
+BLANK = re.compile(rb"[\x00-\x20]")
 AGAIN = 1  # stands for a word that repeats the one before it, whatever the word
 
 
 def features(text: str | None) -> Iterator[np.ndarray]:
-    """Hashed features of a whole text, in parts of bounded size."""
+    """Hashed features of a whole text, in parts that end between words."""
     data = b" " + (text or "").encode("utf-8", "replace") + b" "
-    for at in range(0, len(data), CHUNK):
-        raw = np.frombuffer(data, dtype=np.uint8)[at : at + CHUNK]
+    at, last = 0, None
+    while at < len(data) - 1:
+        end = BLANK.search(data, min(at + CHUNK, len(data) - 1)).start()
+        raw = np.frombuffer(data, dtype=np.uint8)[at : end + 1]
+        at = end  # the blank also begins the next part
         blank = raw <= 32
         code = np.where(blank, np.uint8(32), raw).astype(np.uint32)
         begins = ~blank & np.concatenate([[True], blank[:-1]])
@@ -37,7 +42,9 @@ def features(text: str | None) -> Iterator[np.ndarray]:
             continue
         place = np.arange(len(raw)) - np.concatenate([[0], starts])[np.cumsum(begins)]
         word = np.add.reduceat(np.where(blank, np.uint32(0), code * POWERS[place & 63]), starts, dtype=np.uint32)
-        again = word[1:][word[1:] == word[:-1]]
+        before = word[:-1] if last is None else np.append(last, word[:-1])
+        again = word[len(word) - len(before) :]
+        again, last = again[again == before], word[-1]
         found = [word, np.full(len(again), AGAIN, dtype=np.uint32)]
         for n in (3, 4, 5):
             if len(code) < n:
@@ -92,7 +99,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, text: str =
     """A column for ``docs``: the probability (0 to 1) that a text is of good quality.
 
     Learns from at most ``most`` labelled texts of each label; without both labels every score
-    is 0.5. Texts without words get the score of the bias alone.
+    is 0.5. Texts without words get the score of the bias alone; long texts count whole.
     """
     sample = labelled_sample(docs, labels, "quality", learn, most).orderBy("doc_id")
     rows = [(bytes(r[0]), r[1]) for r in sample.select(packed_features("text"), "label").collect()]

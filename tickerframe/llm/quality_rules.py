@@ -97,14 +97,30 @@ def plan_rules(sample: list[str | None], rules: dict[str, Callable[[Profile], bo
     return sorted(rules, key=lambda name: (-rejected[name] / spent[name], spent[name]))
 
 
+def planned_order(texts: DataFrame, sample_rows: int) -> list[str]:
+    """The rules in the order for these texts, measured by a task on a sample that it alone reads.
+
+    The sample is chosen by hash; only hashes and the rules' names reach the driver.
+    """
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    chosen = {r.hash for r in hashed.select("hash").orderBy("hash").limit(sample_rows).collect()}
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [text for batch in batches for text in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array([",".join(plan_rules(found))])], names=["rules"])
+
+    sample = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.first("text").alias("text"))
+    rows = sample.select("text").repartition(1).mapInArrow(plan, "rules string").collect()
+    return rows[0].rules.split(",") if rows else list(RULES)
+
+
 def apply_rules(df: DataFrame, text: str = "text", sample_rows: int = 200) -> DataFrame:
     """``df`` without its text, with word statistics and the columns ``base_failed`` and ``kept``.
 
-    A null or empty text has no words and fails. At most ``sample_rows`` texts are read to plan
-    the order. Input columns with the names of the results are replaced.
+    A null or empty text has no words and fails. At most ``sample_rows`` different texts are read to
+    plan the order. Input columns with the names of the results are replaced.
     """
-    sample = df.select(text).orderBy(F.xxhash64(text)).limit(sample_rows)
-    order = plan_rules([r[0] for r in sample.collect()])
+    order = planned_order(df.select(F.col(text).alias("text")), sample_rows)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     carried = [f for f in df.schema if f.name != text and f.name.lower() not in (*counts, "base_failed", "kept")]
     schema = StructType(

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.llm.common import free_name, table
+from tickerframe.llm.common import free_name, put_back, set_apart, table
 
 try:
     from re import _parser as regex_parser
@@ -163,14 +163,21 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", rules
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in the text replaced by ``mask``; overlapping ones by a single one."""
-    found, body = find_secrets(docs, text, key), f"`{text}`"
+    """``docs`` with every secret in the text replaced by ``mask``; overlapping ones by a single one.
+
+    Null and empty texts stay as they are, and so do all other columns. Rows that repeat a text or
+    a key are masked alike. Texts of any length are masked whole, but the time grows with the
+    square of the number of secrets in one text.
+    """
+    rows, old = set_apart(docs, ["secrets"])
+    found, body = find_secrets(rows, text, key), f"`{text}`"
     clean = F.expr(f"""aggregate(secrets, named_struct('at', 0, 'out', ''),
         (acc, s) -> if(s.start < acc.at,
             named_struct('at', greatest(acc.at, s.stop), 'out', acc.out),
             named_struct('at', s.stop, 'out', concat(acc.out, substring({body}, acc.at + 1, s.start - acc.at), '{mask}'))),
         acc -> concat(acc.out, substring({body}, acc.at + 1)))""")
-    return found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text))).select(docs.columns)
+    masked = found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text)))
+    return put_back(masked, docs.columns, old)
 
 
 def _listed(spans: str) -> Column:
