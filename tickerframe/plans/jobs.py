@@ -532,9 +532,9 @@ def _feature_table(
 def _known_features(spark: SparkSession, tables_dir: str, bars: DataFrame) -> DataFrame:
     from tickerframe.plans import features
 
-    return features.known_features(
-        bars, news_daily(spark, tables_dir), posts_daily(spark, tables_dir), macro_daily_causal(spark, tables_dir)
-    )
+    # Stored in between, the inputs are planned one by one; together they make a very large plan.
+    news, posts = written(news_daily(spark, tables_dir), "news_days"), written(posts_daily(spark, tables_dir), "post_days")
+    return features.known_features(bars, news, posts, macro_daily_causal(spark, tables_dir))
 
 
 def build_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -610,7 +610,7 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-end forecasts made with only the data known then, beside the prices that came."""
     from tickerframe.plans import backtest
 
-    return backtest.walk_forward(_known_features(spark, tables_dir, _bars(spark, tables_dir)))
+    return backtest.walk_forward(_known_features(spark, tables_dir, written(_bars(spark, tables_dir), "price_bars_once")))
 
 
 def screen_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
