@@ -62,9 +62,7 @@ def shard_rows(
     spark, kept = df.sparkSession, [c for c in df.columns if c.lower() not in ("shard", "slot")]
     total = df.count()
     n_blocks = min(65_536, max(64, total // rows_per_block))
-    block, rank, place, lane, first, upto = (
-        free_name(df, x) for x in ("_block", "_rank", "_place", "_lane", "_first", "_upto")
-    )
+    block, rank, place, lane, upto = (free_name(df, x) for x in ("_block", "_rank", "_place", "_lane", "_upto"))
     keys = [F.col(c) for c in key]
     blocked = df.withColumn(block, F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(n_blocks)))
     counts = dict(blocked.groupBy(block).count().collect())
@@ -73,30 +71,39 @@ def shard_rows(
     matrix = communication_matrix(
         [counts.get(b, 0) for b in range(n_blocks)], [size + (s < larger) for s in range(shards)], seed
     )
-    ends = matrix.cumsum(axis=1)
-    # A row of rank r that goes to shard s takes place first[s] + r there.
-    starts = matrix.cumsum(axis=0) - matrix - (ends - matrix)
+    # A block's rows of rank upto[s - 1] to upto[s] - 1 go to shard s.
     plan = spark.createDataFrame(
-        [(b, ends[b].tolist(), starts[b].tolist()) for b in range(n_blocks)],
-        f"{block} long, {upto} array<long>, {first} array<long>",
+        list(enumerate(matrix.cumsum(axis=1).tolist())), f"{block} long, {upto} array<long>"
     )
 
+    # A shard is permuted in lanes of bounded size: every row takes a random lane, and the lanes,
+    # each in random order, follow one another. A lane depends on block and rank alone, so the
+    # lanes' sizes are known without reading the table.
+    lanes = max(1, -(-size // rows_per_block))
+    to_shard = F.expr(f"size(filter({upto}, x -> x <= {rank}))")
+    to_lane = F.pmod(F.xxhash64(F.lit(seed + 3), block, rank), F.lit(lanes))
+    held = (
+        plan.where(f"{upto}[{shards - 1}] > 0")
+        .repartition(n_blocks // 8, block)
+        .select(block, upto, F.explode(F.expr(f"sequence(0L, {upto}[{shards - 1}] - 1)")).alias(rank))
+        .groupBy(to_shard.alias("shard"), to_lane.alias(lane))
+        .agg(F.count(F.lit(1)).alias(place))
+    )
+    earlier = Window.partitionBy("shard").orderBy(lane).rowsBetween(Window.unboundedPreceding, -1)
+    held = held.withColumn(place, F.coalesce(F.sum(place).over(earlier), F.lit(0)))
+
     same = F.xxhash64(*[F.col(c) for c in kept])
     local = Window.partitionBy(block).orderBy(F.xxhash64(F.lit(seed + 1), *keys), same)
     dealt = (
         blocked.withColumn(rank, F.row_number().over(local) - F.lit(1).cast("long"))
         .join(plan, block)
-        .withColumn("shard", F.expr(f"size(filter({upto}, x -> x <= {rank}))"))
-        .withColumn(place, F.expr(f"{first}[shard] + {rank}"))
+        .withColumns({"shard": to_shard, lane: to_lane})
     )
-    lanes = max(1, -(-size // rows_per_block))
-    held = F.lit(size) + (F.col("shard") < larger).cast("long")
-    arrived = Window.partitionBy("shard", lane).orderBy(F.xxhash64(F.lit(seed + 2), *keys), same)
-    before = F.col(lane) * F.floor(held / lanes) + F.least(F.col(lane), held % lanes)
+    arrived = Window.partitionBy("shard", lane).orderBy(F.xxhash64(F.lit(seed + 2), block, rank), block, rank)
     return (
-        dealt.withColumn(lane, F.col(place) % lanes)
-        .withColumn("slot", (before + F.row_number().over(arrived) - 1).cast("long"))
-        .select(*kept, "shard", "slot")
+        dealt.withColumn(rank, F.row_number().over(arrived) - 1)
+        .join(held, ["shard", lane])
+        .select(*kept, "shard", (F.col(place) + F.col(rank)).cast("long").alias("slot"))
     )
 
 
