@@ -88,6 +88,17 @@ def fingerprint_links(prints: DataFrame, direct: int = 4) -> DataFrame:
     return pairs.select("a", "b").union(points).distinct()
 
 
+def print_components(prints: DataFrame) -> DataFrame:
+    """(``fp``, ``component_id``) for each distinct fingerprint of ``prints`` (``id``, ``fp``)."""
+    least = prints.groupBy("fp").agg(F.min("id").alias("id"))
+    roots = connected_components(fingerprint_links(least.select("fp")))
+    linked = least.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "root", F.coalesce("root", "fp")
+    )
+    components = linked.groupBy("root").agg(F.min("id").alias("component_id"))
+    return linked.join(components, "root").select("fp", "component_id")
+
+
 def near_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(``key``, ``fp``, ``component_id``) for each row of ``df``.
 
@@ -96,33 +107,25 @@ def near_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataF
     null keys only has a null id. Texts without words share fingerprint 0 and are linked alike.
     """
     prints = written(df.select(F.col(key).alias("id"), fingerprints(F.col(text)).alias("fp")), "simhash-prints")
-    least = prints.groupBy("fp").agg(F.min("id").alias("id"))
-    roots = connected_components(fingerprint_links(least.select("fp")))
-    linked = least.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "root", F.coalesce("root", "fp")
-    )
-    components = linked.groupBy("root").agg(F.min("id").alias("component_id"))
-    by_print = linked.join(components, "root").select("fp", "component_id")
-    return prints.join(by_print, "fp").select(F.col("id").alias(key), "fp", "component_id")
+    return prints.join(print_components(prints), "fp").select(F.col("id").alias(key), "fp", "component_id")
 
 
 def drop_near_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``df`` with one document of each near-copy component: the one with the smallest key.
 
     Rows without a key stay only where their whole component has none. Rows that repeat the
-    key of the one that stays, within its component, stay with it.
+    key of the one that stays, within its component, stay with it. Null and empty texts are near
+    copies of one another. Texts of any length count whole. The rows are stored once with their
+    fingerprints, so that no fingerprint is computed twice.
     """
     fp, winner = free_name(df, "_fp"), free_name(df, "_winner")
-    stays = (
-        near_copies(df, text, key)
-        .where(F.col(key).eqNullSafe(F.col("component_id")))
-        .select(F.col(key).alias(winner), F.col("fp").alias(fp))
-        .distinct()
-    )
-    marked = df.withColumn(fp, fingerprints(F.col(text)))
-    return marked.join(stays, (marked[fp] == stays[fp]) & marked[key].eqNullSafe(stays[winner]), "left_semi").select(
-        df.columns
+    marked = written(df.withColumn(fp, fingerprints(F.col(text))), "simhash-rows")
+    stays = print_components(marked.select(F.col(key).alias("id"), F.col(fp).alias("fp"))).select(
+        F.col("fp").alias(winner), "component_id"
     )
+    return marked.join(
+        stays, (marked[fp] == stays[winner]) & marked[key].eqNullSafe(stays["component_id"]), "left_semi"
+    ).select(df.columns)
 
 
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
