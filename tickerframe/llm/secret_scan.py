@@ -46,6 +46,11 @@ RULES = (
 )
 
 
+SPAN = "struct<start:int, ord:int, stop:int, kind:string>"
+FOLD = 128  # matches that are gathered in one array before it is added to the others
+PART = 1024  # code points in the parts that a text is cut into to reach any place of it quickly
+
+
 def trigram_query(regex: str) -> list[frozenset[str]] | None:
     """Lower-case trigrams that a text must hold to match: all of one of the returned sets.
 
@@ -119,6 +124,20 @@ def candidates(docs: DataFrame, text: str, key: str, rules: tuple[Rule, ...] = R
     return found.select(key, F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _fold(items: str, kind: str, step: str, last: str) -> str:
+    """SQL for an array built by going through ``items`` in order, in time that grows with their number.
+
+    ``step`` turns ``acc`` (``at``: a position in the text, ``out``: an array of ``kind``) and the item
+    ``x`` into the next ``acc``. Growing one long array copies it at every item, so each ``FOLD``
+    items fill an array of their own. ``last`` makes the result of ``acc``, the list of these.
+    """
+    none = f"cast(array() AS array<{kind}>)"
+    part = f"""aggregate(slice(items, i * {FOLD} + 1, {FOLD}),
+        named_struct('at', element_at(parts, -1).at, 'out', {none}), (acc, x) -> {step})"""
+    return f"""element_at(transform(array({items}), items -> aggregate(sequence(0, size(items) div {FOLD}),
+        array(named_struct('at', 0, 'out', {none})), (parts, i) -> concat(parts, array({part})), acc -> {last})), 1)"""
+
+
 def _spans(text: str, rule: Rule, order: int) -> str:
     """SQL for the rule's matches in ``text``: structs of start, order, end and kind.
 
@@ -131,12 +150,10 @@ def _spans(text: str, rule: Rule, order: int) -> str:
     steps = f"zip_with(slice(split({text}, {regex}, -1), 1, size({found})), \
 zip_with({found}, {group}, (m, g) -> named_struct('len', length(m), 'size', length(g))), \
 (gap, x) -> named_struct('gap', length(gap), 'len', x.len, 'size', x.size))"
-    return f"""aggregate({steps},
-        named_struct('at', 0, 'out', cast(array() AS array<struct<start:int, ord:int, stop:int, kind:string>>)),
-        (acc, x) -> named_struct('at', acc.at + x.gap + x.len, 'out', if(x.size >= {rule.least},
-            concat(acc.out, array(named_struct('start', acc.at + x.gap, 'ord', {order},
-                                               'stop', acc.at + x.gap + x.len, 'kind', '{rule.kind}'))), acc.out)),
-        acc -> acc.out)"""
+    step = f"""named_struct('at', acc.at + x.gap + x.len, 'out', if(x.size >= {rule.least},
+        concat(acc.out, array(named_struct('start', acc.at + x.gap, 'ord', {order},
+                                           'stop', acc.at + x.gap + x.len, 'kind', '{rule.kind}'))), acc.out))"""
+    return _fold(steps, SPAN, step, "flatten(transform(acc, a -> a.out))")
 
 
 def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -150,7 +167,7 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", rules
     body, kinds, other = free_name(docs, "_body"), free_name(docs, "_kinds"), free_name(docs, "_key")
     hits = candidates(docs, text, key, rules).select(F.col(key).alias(other), F.col("kinds").alias(kinds))
     joined = docs.join(hits, docs[key].eqNullSafe(hits[other]), "left").withColumn(body, F.coalesce(text, F.lit("")))
-    none = "cast(array() AS array<struct<start:int, ord:int, stop:int, kind:string>>)"
+    none = f"cast(array() AS array<{SPAN}>)"
     parts = []
     for order, rule in enumerate(rules):
         ready = f"rlike({body}, r'{rule.regex.replace(chr(39), '\\x27')}')"
@@ -166,16 +183,18 @@ def mask_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id", mask:
     """``docs`` with every secret in the text replaced by ``mask``; overlapping ones by a single one.
 
     Null and empty texts stay as they are, and so do all other columns. Rows that repeat a text or
-    a key are masked alike. Texts of any length are masked whole, but the time grows with the
-    square of the number of secrets in one text.
+    a key are masked alike. Texts of any length are masked whole.
     """
     rows, old = set_apart(docs, ["secrets"])
-    found, body = find_secrets(rows, text, key), f"`{text}`"
-    clean = F.expr(f"""aggregate(secrets, named_struct('at', 0, 'out', ''),
-        (acc, s) -> if(s.start < acc.at,
-            named_struct('at', greatest(acc.at, s.stop), 'out', acc.out),
-            named_struct('at', s.stop, 'out', concat(acc.out, substring({body}, acc.at + 1, s.start - acc.at), '{mask}'))),
-        acc -> concat(acc.out, substring({body}, acc.at + 1)))""")
+    found = find_secrets(rows, text, key)
+    step = """if(x.start < acc.at, named_struct('at', greatest(acc.at, x.stop), 'out', acc.out),
+        named_struct('at', x.stop, 'out', concat(acc.out, array(named_struct('a', acc.at, 'b', x.start)))))"""
+    rest = f"array(named_struct('a', element_at(acc, -1).at, 'b', length(`{text}`)))"
+    between = _fold("secrets", "struct<a:int, b:int>", step, f"concat(flatten(transform(acc, a -> a.out)), {rest})")
+    clean = F.expr(f"""element_at(transform(array(regexp_extract_all(`{text}`, r'(?s).{{1,{PART}}}', 0)), parts ->
+        array_join(transform({between}, x -> substring(
+            array_join(slice(parts, x.a div {PART} + 1, greatest(x.b - 1, x.a) div {PART} - x.a div {PART} + 1), ''),
+            x.a % {PART} + 1, x.b - x.a)), '{mask}')), 1)""")
     masked = found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text)))
     return put_back(masked, docs.columns, old)
 
