@@ -71,6 +71,16 @@ def test_hypergeometric_draws_follow_the_law():
         assert drawn[k] / 20_000 == pytest.approx(expected, abs=0.012)
 
 
+def test_lanes_of_a_shard_follow_the_law(spark):
+    """How many rows of a block lie in a stretch of a shard varies as in a uniform shuffle."""
+    ids = spark.range(40_000).withColumnRenamed("id", "doc_id")
+    rows = sharding.shard_rows(ids, ["doc_id"], shards=4, rows_per_block=1000).where("shard = 0")
+    block = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(64))
+    counts = rows.groupBy(block.alias("b"), F.floor(F.col("slot") / 1000).alias("s")).count().toPandas()["count"]
+    assert counts.sum() == 10_000
+    assert np.sqrt(((counts - 10_000 / 640) ** 2).sum() / 640) == pytest.approx(np.sqrt(10_000 / 640), rel=0.15)
+
+
 def test_equal_texts_match_sql(spark, odd, sf0001):
     got = {r.doc_id: r for r in exact_copies.document_copies(spark, sf0001).collect()}
     duckdb.sql(f"CREATE OR REPLACE VIEW documents AS SELECT * FROM '{sf0001}/documents.parquet'")
@@ -180,6 +190,15 @@ def test_masked_texts_hold_no_secret(spark):
     assert not any(slow_spans(t) for t in got)
 
 
+def test_thousands_of_secrets_in_one_text_are_masked(spark):
+    # Made-up passwords, in a text with gaps of all lengths.
+    gaps = [" é\n😀" * max(1, i % 400 if i % 50 == 0 else 1) for i in range(3000)]
+    text = "".join(f"{gap}password=secret{i}" for i, gap in enumerate(gaps)) + " end"
+    got = secret_scan.mask_secrets(documents(spark, [text])).collect()[0].text
+    assert got == "".join(f"{gap}[secret]" for gap in gaps) + " end"
+    assert [tuple(s) for s in secret_scan.find_secrets(documents(spark, [text])).collect()[0].secrets] == slow_spans(text)
+
+
 def test_pieces_cover_texts_and_sequences_are_full(spark, odd, docs):
     from tokenizers import Tokenizer
 
@@ -206,6 +225,21 @@ def test_genetic_packing_is_near_the_least_possible():
     assert bins.max() + 1 <= -(-sizes.sum() // 2048) + 1
 
 
+def test_crossovers_save_sequences():
+    sizes = np.random.default_rng(0).integers(400, 900, 1500)
+    before, after = (packing.evolve(sizes, [], 2048, seed=1, children=n) for n in (0, 24))
+    assert np.bincount(after, weights=sizes).max() <= 2048 and len(after) == len(sizes)
+    assert after.max() < before.max() - 8
+
+
+def test_blocks_share_their_open_sequences(spark):
+    sizes = np.random.default_rng(3).integers(1, 700, 2000).tolist()
+    pieces = spark.createDataFrame(list(enumerate(sizes)), "id long, length long")
+    got = packing.pack(pieces, ["id"], items=100).toPandas()
+    assert len(got) == 2000 and got.groupby("sequence_id").length.sum().max() <= 2048
+    assert got.sequence_id.nunique() <= -(-sum(sizes) // 2048) + 4  # 20 blocks alone leave about 10 more
+
+
 def test_pieces_restore_every_text_and_score_best(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     back = sentence_pieces.decode_texts(sentence_pieces.encode_texts(odd, path), path)

@@ -1,9 +1,10 @@
 """Packing documents into fixed-length token sequences with a grouping genetic algorithm.
 
 Solutions are sets of bins, and crossover works on whole bins: a child takes well-filled bins of
-one parent, drops the bins of the other that hold the same documents, and best-fits the
-documents displaced by that. The items are cut into blocks of bounded size; several islands
-evolve each block on their own, pass their best solution on to a neighbour, and go on.
+one parent, drops the bins of the other that hold the same documents, trades the documents
+displaced by that for smaller ones where it fills a bin, and best-fits the rest. The items are cut
+into blocks of bounded size; several islands evolve each block on their own, pass their best
+solution on to a neighbour, and go on. Bins with room left then evolve again across blocks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -56,6 +57,25 @@ def best_fit(sizes: np.ndarray, items: np.ndarray, room: np.ndarray, capacity: i
     return out, n
 
 
+def trade(bins: np.ndarray, sizes: np.ndarray, capacity: int) -> int:
+    """Swaps unplaced items (bin -1) for smaller ones where that fills a bin better; returns how many.
+
+    Every bin and every unplaced item trades once at most, the largest gains first. What is left
+    over gets smaller and so easier to place.
+    """
+    inside, out = np.flatnonzero(bins >= 0), np.flatnonzero(bins < 0)
+    out = out[np.argsort(sizes[out], kind="stable")]
+    room = capacity - np.bincount(bins[inside], weights=sizes[inside]).astype(np.int64)
+    largest = np.searchsorted(sizes[out], sizes[inside] + room[bins[inside]], side="right") - 1
+    gain = np.where(largest >= 0, sizes[out][largest] - sizes[inside], 0)
+    order = np.argsort(-gain, kind="stable")[: int((gain > 0).sum())]
+    for once in (bins[inside], largest):
+        order = order[np.sort(np.unique(once[order], return_index=True)[1])]
+    bins[out[largest[order]]] = bins[inside[order]]
+    bins[inside[order]] = -1
+    return len(order)
+
+
 def crossover(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
     """A child of two solutions (the bin of each item): bins of ``b`` injected into ``a``."""
     fill = np.bincount(b, weights=sizes)
@@ -64,12 +84,15 @@ def crossover(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, capacity: int, rn
     hit = np.zeros(a.max() + 1, dtype=bool)
     hit[a[injected]] = True
     fill_a = np.bincount(a, weights=sizes)
-    hit |= (fill_a < 0.9 * capacity) & (rng.random(len(hit)) < 0.5)  # poorly filled bins open up too
-    displaced = np.nonzero(hit[a] & ~injected)[0]
+    hit |= (fill_a <= np.quantile(fill_a, 0.1)) & (rng.random(len(hit)) < 0.5)  # poorly filled bins open up too
     child = np.where(injected, b + len(hit), a)
-    child[displaced] = -1
+    child[hit[a] & ~injected] = -1
     placed = child >= 0
     child[placed] = np.unique(child[placed], return_inverse=True)[1]
+    for _ in range(8):
+        if child.min() >= 0 or child.max() < 0 or not trade(child, sizes, capacity):
+            break
+    displaced, placed = np.flatnonzero(child < 0), child >= 0
     room = capacity - np.bincount(child[placed], weights=sizes[placed]).astype(np.int64)
     child[displaced] = best_fit(sizes, displaced, room, capacity)[0]
     return child
@@ -82,7 +105,7 @@ def fitness(bins: np.ndarray, sizes: np.ndarray) -> tuple[int, float]:
 
 
 def evolve(
-    sizes: np.ndarray, parents: list[np.ndarray], capacity: int, seed: int, population: int = 4, children: int = 12
+    sizes: np.ndarray, parents: list[np.ndarray], capacity: int, seed: int, population: int = 4, children: int = 24
 ) -> np.ndarray:
     """The best solution after ``children`` crossovers, each replacing the worst one if better."""
     rng = np.random.default_rng(seed)
@@ -113,15 +136,16 @@ def pack(
 ) -> DataFrame:
     """``pieces`` (with a ``length`` of 1 to ``capacity``) with ``sequence_id`` and ``offset``.
 
-    ``key`` deals the pieces into blocks of about ``items``; only a block's last sequence has to
-    stay open. Input columns called ``sequence_id`` or ``offset`` are replaced.
+    ``key`` deals the pieces into blocks of about ``items``. Sequences that a block leaves with over
+    5 % of room evolve again together with those of other blocks. Repeated rows are packed one by
+    one; no pieces give no sequences. Input columns called ``sequence_id`` or ``offset`` are replaced.
     """
     pieces = pieces.select([c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")])
-    pieces, old = set_apart(pieces, ("_block", "_island", "_parent", "_bin"))
+    pieces, old = set_apart(pieces, ("_block", "_island", "_parent", "_bin", "_fill"))
     key = [{c: n for n, c in old.items()}.get(c, c) for c in key]
     blocks = max(1, pieces.count() // items)
     names = pieces.columns
-    extra = [StructField(c, LongType()) for c in ("_block", "_island", "_parent", "_bin")]
+    extra = [StructField(c, LongType()) for c in ("_block", "_bin", "_island", "_parent")]
     schema = StructType(list(pieces.schema) + extra)
 
     def island(rows: pa.Table) -> pa.Table:
@@ -130,31 +154,45 @@ def pack(
         parent = rows["_parent"].to_numpy()
         n = int((parent == parent[0]).sum())
         sizes = rows["length"].to_numpy()[:n].astype(np.int64)
-        known = rows["_bin"].to_numpy().reshape(-1, n)
+        known = [np.unique(p, return_inverse=True)[1] for p in rows["_bin"].to_numpy().reshape(-1, n) if p[0] >= 0]
         number, block = rows["_island"][0].as_py(), rows["_block"][0].as_py()
-        bins = evolve(sizes, [p for p in known if p[0] >= 0], capacity, seed=block * 1009 + number * 31 + len(known))
+        bins = evolve(sizes, known, capacity, seed=block * 1009 + number * 31 + len(known))
         made = {"_parent": np.full(n, number), "_bin": bins}
         rows = rows.slice(0, n)
         for c, values in made.items():
             rows = rows.set_column(rows.column_names.index(c), c, pa.array(values.astype(np.int64)))
         return rows
 
-    elites = pieces.withColumns({
-        "_block": F.pmod(F.xxhash64(*key), F.lit(blocks)),
-        "_island": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(islands - 1).cast("long"))),
-        "_parent": F.lit(0).cast("long"),
-        "_bin": F.lit(-1).cast("long"),
-    })
-    for epoch in range(epochs):
-        if epoch:  # every island goes on from its own elite and its neighbour's
-            ahead = F.array(*[(F.col("_island") + k) % islands for k in range(min(2, islands))])
-            elites = elites.withColumn("_island", F.explode(ahead))
-        elites = elites.groupBy("_block", "_island").applyInArrow(island, schema)
-    elites = written(elites, "packing-elites")
-    best = (
-        elites.groupBy("_block", "_island").agg(F.max("_bin").alias("n"))
-        .groupBy("_block").agg(F.min_by("_island", F.struct("n", "_island")).alias("_island"))
+    def solve(dealt: DataFrame) -> DataFrame:
+        """The best ``_bin`` of every row within its ``_block``; one that is known (not -1) is built upon."""
+        elites = dealt.withColumns({
+            "_island": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(islands - 1).cast("long"))),
+            "_parent": F.lit(0).cast("long"),
+        })
+        for epoch in range(epochs):
+            if epoch:  # every island goes on from its own elite and its neighbour's
+                ahead = F.array(*[(F.col("_island") + k) % islands for k in range(min(2, islands))])
+                elites = elites.withColumn("_island", F.explode(ahead))
+            elites = elites.groupBy("_block", "_island").applyInArrow(island, schema)
+        elites = written(elites, "packing-elites")
+        best = (
+            elites.groupBy("_block", "_island").agg(F.max("_bin").alias("n"))
+            .groupBy("_block").agg(F.min_by("_island", F.struct("n", "_island")).alias("_island"))
+        )
+        return elites.join(best, ["_block", "_island"]).select(*names, "_block", "_bin")
+
+    first = solve(pieces.withColumns({"_block": F.pmod(F.xxhash64(*key), F.lit(blocks)), "_bin": F.lit(-1).cast("long")}))
+    first = first.withColumn("_fill", F.sum("length").over(Window.partitionBy("_block", "_bin")))
+    first = written(first, "packing-blocks")
+    roomy = F.col("_fill") < 0.95 * capacity
+    mixed = max(1, first.where(roomy).count() // items)
+    # Whole sequences move, so what the blocks found is where the second search starts.
+    again = first.where(roomy).select(
+        *names,
+        (F.pmod(F.xxhash64("_block", "_bin"), F.lit(mixed)) + blocks).alias("_block"),
+        F.expr("shiftleft(_block, 32) + _bin").alias("_bin"),
     )
+    solved = first.where(~roomy).drop("_fill").union(solve(again))
 
     out = StructType(list(pieces.schema) + [StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
@@ -169,8 +207,7 @@ def pack(
             "offset", pa.array(before - before[first])
         )
 
-    packed = elites.join(best, ["_block", "_island"]).groupBy("_block").applyInArrow(place, out)
-    return packed.withColumnsRenamed(old)
+    return solved.groupBy("_block").applyInArrow(place, out).withColumnsRenamed(old)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = 2048) -> DataFrame:
