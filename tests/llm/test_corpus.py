@@ -282,8 +282,11 @@ def test_later_letters_of_long_words_count():
     starts = ["haupt", "neben", "unter", "ober"]
     toxic = [f"{a}stations{b}grolk" for a in starts for b in starts] * 3
     ordinary = [f"{a}stations{b}garten" for a in starts for b in starts] * 3
-    evidence = toxicity.Evidence(toxicity.log_ratios(toxicity.text_counts(toxic), toxicity.text_counts(ordinary)))
-    assert evidence["hinterstationshauptgrolk"] > 0 == evidence["hinterstationshauptgarten"]
+    evidence = toxicity.Evidence(toxicity.log_ratios(*(toxicity.text_counts([w] for w in x) for x in (toxic, ordinary))))
+    assert evidence["hinterstationshauptgrolk"][0] > 0 == evidence["hinterstationshauptgarten"][0]
+    # Per word, the likelihoods of a text differ by the same amount however often it is repeated.
+    once, twice = evidence.texts([{toxic[0]: 1, ordinary[1]: 2}, {toxic[0]: 2, ordinary[1]: 4}])[:, 2]
+    assert once == pytest.approx(twice) and evidence[toxic[0]][1] > 0 > evidence[ordinary[0]][1]
 
 
 def test_classifiers_take_odd_rows_and_missing_labels(spark, odd):

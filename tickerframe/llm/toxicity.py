@@ -1,10 +1,10 @@
 """Toxicity: two Kneser-Ney models, of toxic and of ordinary texts, compared word by word.
 
 A word's probability is built up letter by letter, first from the word's beginnings, then from the
-last few letters up to its end. Each class counts in how many of its texts these occur, minus a discount; the discounted mass goes to
-counts that both classes share, so a rare expression looks alike to both. A text's evidence is
-the log-likelihood ratio of its words, as far as it exceeds what topic and language explain,
-divided by the number of words.
+last few letters up to its end. Each class counts in how many of its texts these occur, minus a
+discount; the discounted mass goes to counts that both classes share, so a rare expression looks
+alike to both. A text is judged by the difference of its two log-likelihoods, divided by its number
+of words, and by the part of it that topic and language don't explain.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType, MapType, StringType
 
 from tickerframe.llm.common import fold, labelled_sample, table
 
@@ -42,11 +42,16 @@ def later(word: str) -> list[str]:
     return [" " + whole[k - LETTERS : k] for k in range(LETTERS + 1, len(whole) + 1)]
 
 
-def text_counts(texts: Iterable[str]) -> Counter[str]:
-    """How often each beginning and later letter occurs, counting a text's distinct words."""
+def word_counts(text: str | None) -> Counter[str]:
+    """How often each word occurs in the text, whatever its case."""
+    return Counter(WORD.findall((text or "").lower()))
+
+
+def text_counts(texts: Iterable[Iterable[str]]) -> Counter[str]:
+    """In how many places each beginning and later letter occurs, given the distinct words of each text."""
     found: Counter[str] = Counter()
-    for text in texts:
-        for word in set(WORD.findall(text.lower())):
+    for words in texts:
+        for word in words:
             found.update(beginnings(word))
             for g in later(word):
                 found.update((g[:-1], g))
@@ -87,31 +92,44 @@ def log_ratios(toxic: Counter[str], ordinary: Counter[str]) -> dict[str, float]:
 
 
 class Evidence(dict):
-    """Maps a word to the toxic evidence in it (0 or more); ``ratios`` come from :func:`log_ratios`."""
+    """Maps a word to the toxic evidence in it (0 or more) and to its whole log-likelihood ratio.
+
+    ``ratios`` come from :func:`log_ratios`. Up to ``most`` words of usual length are remembered.
+    """
 
     def __init__(self, ratios: dict[str, float], most: int = 500_000):
         super().__init__()
         self.ratios, self.most = ratios, most
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[float, float]:
         known = next((g for g in reversed(beginnings(word)) if g in self.ratios), "")
-        most = here = self.ratios[known]
+        most = here = whole = self.ratios[known]
         for g in later(word):  # the most toxic stretch counts, wherever it is
-            here = max(here, 0.0) + self.ratios.get(g, 0.0)
+            ratio = self.ratios.get(g, 0.0)
+            whole += ratio
+            here = max(here, 0.0) + ratio
             most = max(most, here)
-        found = max(0.0, most - ALIKE)
-        if len(self) < self.most:
+        found = max(0.0, most - ALIKE), whole
+        if len(self) < self.most and len(word) <= 64:
             self[word] = found
         return found
 
-    def texts(self, texts: Iterable[str | None]) -> np.ndarray:
-        """A row for each text: log of the evidence per word, log of all evidence, and 1."""
+    def texts(self, texts: Iterable[dict[str, int]]) -> np.ndarray:
+        """A row for each text, given its words' counts.
+
+        It holds the log of the evidence per word, the log of all evidence, the difference of the
+        log-likelihoods per word, and 1.
+        """
         found = []
-        for text in texts:
-            words = WORD.findall((text or "").lower())
-            total = sum(map(self.__getitem__, words))
-            found.append((math.log(total / max(1, len(words)) + 0.001), math.log(total + 0.1), 1.0))
-        return np.array(found, dtype=np.float64).reshape(-1, 3)
+        for words in texts:
+            total = whole = 0.0
+            for word, n in words.items():
+                evidence, ratio = self[word]
+                total += n * evidence
+                whole += n * ratio
+            length = max(1, sum(words.values()))
+            found.append((math.log(total / length + 0.001), math.log(total + 0.1), whole / length, 1.0))
+        return np.array(found, dtype=np.float64).reshape(-1, 4)
 
 
 def logistic(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -128,9 +146,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(rows: list[tuple[str, int]]) -> tuple[dict[str, float], np.ndarray]:
+def fit(rows: list[tuple[dict[str, int], int]]) -> tuple[dict[str, float], np.ndarray]:
     """The log-ratios, and the curve that turns a text's evidence into a probability.
 
+    ``rows`` hold the words' counts and the label of each text.
     The curve is fitted on evidence that each quarter of the texts gets from the others.
     """
     parts = [[r for own in (0, 1) for r in [r for r in rows if r[1] == own][k::4]] for k in range(4)]
@@ -147,11 +166,19 @@ def fit(rows: list[tuple[str, int]]) -> tuple[dict[str, float], np.ndarray]:
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, text: str = "text", most: int = 2000) -> Column:
     """A column for ``docs``: the probability (0 to 1) that a text is toxic.
 
-    Learns from at most ``most`` labelled texts of each label, equal texts once. With fewer than
-    two texts of either label every score is 0. A text without words has no evidence.
+    Learns from at most ``most`` labelled texts of each label, equal texts once, of which the driver
+    gets the distinct words. With fewer than two texts of either label every score is 0. A text
+    without words, such as null, has no evidence.
     """
-    sample = labelled_sample(docs, labels, "toxic", learn, most).orderBy("doc_id")
-    rows = list({r["text"] or "": r["label"] for r in sample.collect()}.items())
+
+    @F.pandas_udf(MapType(StringType(), IntegerType()))
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: dict(word_counts(t)))
+
+    sample = labelled_sample(docs, labels, "toxic", learn, most)
+    once = sample.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.max("label").alias("label"))
+    found = once.select(F.xxhash64("text").alias("order"), words("text").alias("words"), "label").collect()
+    rows = [(r["words"], r["label"]) for r in sorted(found, key=lambda r: r["order"])]
     if min(sum(y == k for _, y in rows) for k in (0, 1)) < 2:
         return F.lit(0.0)
     ratios, weights = fit(rows)
@@ -161,7 +188,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, text: str
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         evidence = Evidence(shared.value)
         for batch in texts:
-            yield pd.Series(logistic(evidence.texts(batch), weights))
+            yield pd.Series(logistic(evidence.texts(map(word_counts, batch)), weights))
 
     return score(text)
 
