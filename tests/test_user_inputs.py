@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tickerframe.functions.estimators import windows
 from tickerframe.operators import own_model, samples
 from tickerframe.operators.mentions import news_mentions
 from tickerframe.session import written
@@ -53,6 +54,15 @@ def test_nearest_windows():
     assert own_model.nearest_windows(state, np.array([[[0.9]]]), nearest=3).tolist() == [20.0]
 
 
+def test_kept_windows_take_no_more_room_than_their_rows():
+    V = np.random.default_rng(3).random((300, 5))
+    W, y = windows(V, 60)
+    state = own_model.keep_windows(W, y)
+    assert sum(x.nbytes for x in state) <= V.nbytes + y.nbytes
+    whole = [np.square(W.reshape(len(W), -1) - w.ravel()).sum(axis=1) for w in W[:3]]
+    assert own_model.nearest_windows(state, W[:3]).tolist() == [y[np.argsort(d, kind="stable")[:5]].mean() for d in whole]
+
+
 FILES = {
     "ISO": "Date,Open,High,Low,Close,Adj Close,Volume\n2024-02-01,1,2,0.5,1.5,1.4,100\n2024-02-02,,x,nan,2.5,2.4,\n",
     "DAYFIRST": "\ufefftrade date,close,note\r\n01/02/2024,1.5,\"a, b\"\r\n31/02/2024,9,no such day\r\n2/2/2024,2.5,\r\n",

@@ -11,7 +11,7 @@ A symbol whose model fails keeps its row with the error, and the others go on.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
@@ -87,41 +87,43 @@ def forecast(
     something that is no finite number, has one row with the error and no price.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                path = []
-                try:
-                    if row.error is not None:
-                        raise ValueError(row.error)
-                    state, window = cloudpickle.loads(row.model), np.array([list(v) for v in row.x], dtype="float64")
-                    for step in range(1, horizon + 1):
-                        p = float(np.asarray(predict(state, window[None])).reshape(-1)[0])
-                        if not np.isfinite(p):
-                            raise FloatingPointError(f"prediction {p} at step {step}")
-                        day = row.last_date + dt.timedelta(days=step)
-                        path.append((row.symbol, step, day, p * row.close_range + row.close_min, None))
-                        window = np.concatenate([window[1:], window[-1:]])
-                        window[-1, 0] = p
-                except Exception as e:  # whatever the caller's code raises
-                    path = [(row.symbol, None, None, None, row.error or f"{type(e).__name__}: {e}")]
-                out += path
-            yield pd.DataFrame(out, columns=["symbol", "step", "date", "price", "error"]).astype({"step": "Int32"})
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for row in rows.itertuples(index=False):
+            path = []
+            try:
+                if row.error is not None:
+                    raise ValueError(row.error)
+                state, window = cloudpickle.loads(row.model), np.array([list(v) for v in row.x], dtype="float64")
+                for step in range(1, horizon + 1):
+                    p = float(np.asarray(predict(state, window[None])).reshape(-1)[0])
+                    if not np.isfinite(p):
+                        raise FloatingPointError(f"prediction {p} at step {step}")
+                    day = row.last_date + dt.timedelta(days=step)
+                    path.append((row.symbol, step, day, p * row.close_range + row.close_min, None))
+                    window = np.concatenate([window[1:], window[-1:]])
+                    window[-1, 0] = p
+            except Exception as e:  # whatever the caller's code raises
+                path = [(row.symbol, None, None, None, row.error or f"{type(e).__name__}: {e}")]
+            out += path
+        return pd.DataFrame(out, columns=["symbol", "step", "date", "price", "error"]).astype({"step": "Int32"})
 
     inputs = seeds(vectors, bars).join(models.select("symbol", "model", "error"), "symbol").join(close_scaler(scalers), "symbol")
-    return inputs.mapInPandas(run, "symbol string, step int, date date, price double, error string")
+    # A model may be large, so a task holds one symbol's at a time.
+    return inputs.groupBy("symbol").applyInPandas(run, "symbol string, step int, date date, price double, error string")
 
 
 # ---- a model that needs no training: the most similar stretches of the past -------------------
 
 
 def keep_windows(W: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return W.reshape(len(y), -1), y
+    """The windows' rows, each once (a window starts one row after the one before it), and what followed each window."""
+    return np.concatenate([W[0], W[1:, -1]]), y
 
 
 def nearest_windows(state: tuple[np.ndarray, np.ndarray], W: np.ndarray, nearest: int = 5) -> np.ndarray:
     """The mean of what followed the kept windows with the smallest squared distance; ties go to the earlier ones."""
-    kept, y = state
-    distance = [np.square(kept - w).sum(axis=1) for w in W.reshape(len(W), -1)]
+    rows, y = state
+    kept = np.lib.stride_tricks.sliding_window_view(rows, W.shape[1:])[:, 0]
+    distance = [np.square(kept - w).reshape(len(y), -1).sum(axis=1) for w in W]
     return np.array([y[np.argsort(d, kind="stable")[:nearest]].mean() for d in distance])
