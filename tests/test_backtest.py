@@ -141,3 +141,13 @@ def test_updated_models_equal_new_fits(spark):
     b, w = estimators.ridge_fit(W.reshape(len(y), -1), y, 1.0)
     assert len(got) == 1 and (got[0].samples, got[0].last_date) == (len(y), DAYS[-1])
     assert got[0].intercept == pytest.approx(b, abs=1e-8) and np.allclose(got[0].coef, w, atol=1e-8)
+
+
+def test_window_products_and_fits_match_whole_windows():
+    V = np.random.default_rng(5).random((150, 4))
+    for lookback in (1, 7, 60):
+        W, y = estimators.windows(V, lookback)
+        X = W.reshape(len(y), -1)
+        assert np.allclose(estimators.window_products(V[:-1], lookback), X @ X.T, rtol=1e-12)
+        for found, plain in zip(estimators.ridge_fit_series(V, lookback, 0.1), estimators.ridge_fit(X, y, 0.1), strict=True):
+            assert np.allclose(found, plain, atol=1e-10)
