@@ -179,3 +179,23 @@ def test_second_run_trains_nothing_and_a_new_lookback_retrains(spark, tmp_path):
     assert actions(60) == {("train", "not_stored")}
     assert actions(60) == {("reuse", "match")}
     assert actions(50) == {("train", "key_changed")}
+
+
+def test_gradient_descent_on_window_products_equals_plain_steps():
+    """Its epochs run on the products of windows; the weights are those of plain gradient descent."""
+    V = np.random.default_rng(6).random((200, 3))
+    W, y = estimators.windows(V, 10)
+    for part in (slice(0, 150), slice(0, 150, 2)):  # neighbours, and windows that are not
+        X, t = W[part].reshape(len(y[part]), -1), y[part]
+        params, history, best = estimators.fit("gd_window", W[part], t, W[150:], y[150:])
+        products = estimators._products(W[part], W[150:])
+        assert np.allclose(products, np.concatenate([X, W[150:].reshape(len(y) - 150, -1)]) @ X.T)
+        v = np.ones(X.shape[1]) / np.sqrt(X.shape[1])
+        for _ in range(30):
+            v = X.T @ (X @ v)
+            v /= np.linalg.norm(v)
+        rate, w, b = 1 / (v @ X.T @ (X @ v) / len(t) + 1), np.zeros(X.shape[1]), t.mean()
+        for _ in range(best):
+            r = X @ w + b - t
+            w, b = w - rate * X.T @ r / len(t), b - rate * r.mean()
+        assert np.allclose(params, [b, *w], atol=1e-10)

@@ -87,7 +87,7 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
             for m in members:
                 try:
                     if m == "ridge_window":
-                        b, w = estimators.ridge_fit(Wt.reshape(len(yt), -1), yt)
+                        b, w = estimators.ridge_fit_series(V, lookback, estimators.RIDGE_PENALTY, n_train)
                         params = np.concatenate([[b], w])
                         pred = b + Wv.reshape(len(yv), -1) @ w
                         fitted_part = b + Wt.reshape(len(yt), -1) @ w
@@ -110,16 +110,9 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
                               for k in per_member[0]}
             seed = W[-1]
             if mode == "single":
-                b, w = fitted["ridge_window"][0], fitted["ridge_window"][1:]
-                window, means = seed.copy(), []
-                for _ in range(horizon):
-                    p = float(b + window.ravel() @ w)
-                    if not np.isfinite(p):
-                        break
-                    means.append(p)
-                    new = window[-1].copy()
-                    new[0] = p
-                    window = np.vstack([window[1:], new])
+                path = estimators.follow(fitted["ridge_window"][0], fitted["ridge_window"][1:], seed, horizon)
+                finite = np.isfinite(path)
+                means = path[: len(path) if finite.all() else finite.argmin()].tolist()
                 stds = [0.0] * len(means)
             else:
                 means, stds, _ = estimators.recursive_forecast(fitted, seed, horizon)
