@@ -289,6 +289,21 @@ def test_later_letters_of_long_words_count():
     assert once == pytest.approx(twice) and evidence[toxic[0]][1] > 0 > evidence[ordinary[0]][1]
 
 
+def test_toxicity_is_fitted_in_a_task(spark, monkeypatch, tmp_path):
+    fit = toxicity.fit
+
+    def noted(rows):
+        (tmp_path / "process").write_text(str(os.getpid()))
+        return fit(rows)
+
+    monkeypatch.setattr(toxicity, "fit", noted)
+    docs = documents(spark, [f"{w} w{i} lorem" for i in range(12) for w in ("grolk", "garten")])  # made-up words
+    labels = docs.selectExpr("doc_id", "int(text LIKE 'grolk%') AS toxic")
+    got = [r[0] for r in docs.orderBy("doc_id").select(toxicity.score_toxicity(docs, labels, F.lit(True))).collect()]
+    assert min(got[::2]) > max(got[1::2])
+    assert int((tmp_path / "process").read_text()) != os.getpid()
+
+
 def test_classifiers_take_odd_rows_and_missing_labels(spark, odd):
     labels = spark.createDataFrame([(0, 1, 1), (3, 0, 0), (4, 1, 0), (5, 0, 1), (None, 1, 1)], "doc_id long, quality int, toxic int")
     for some in (labels, labels.limit(0)):

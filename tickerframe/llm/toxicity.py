@@ -166,23 +166,31 @@ def fit(rows: list[tuple[dict[str, int], int]]) -> tuple[dict[str, float], np.nd
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, text: str = "text", most: int = 2000) -> Column:
     """A column for ``docs``: the probability (0 to 1) that a text is toxic.
 
-    Learns from at most ``most`` labelled texts of each label, equal texts once, of which the driver
-    gets the distinct words. With fewer than two texts of either label every score is 0. A text
-    without words, such as null, has no evidence.
+    Learns from at most ``most`` labelled texts of each label, equal texts once. One task fits the model
+    to their word counts, and the driver gets the fitted log-ratios alone. With fewer than two texts of
+    either label every score is 0. A text without words, such as null, has no evidence.
     """
 
     @F.pandas_udf(MapType(StringType(), IntegerType()))
     def words(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: dict(word_counts(t)))
 
+    def fitted(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("order", kind="stable")
+        if min((found["label"] == k).sum() for k in (0, 1)) < 2:
+            return pd.DataFrame(columns=["parts", "ratios", "weights"])
+        ratios, weights = fit([(dict(t), y) for t, y in zip(found["words"], found["label"], strict=True)])
+        return pd.DataFrame({"parts": [list(ratios)], "ratios": [list(ratios.values())], "weights": [weights.tolist()]})
+
     sample = labelled_sample(docs, labels, "toxic", learn, most)
     once = sample.groupBy(F.coalesce("text", F.lit("")).alias("text")).agg(F.max("label").alias("label"))
-    found = once.select(F.xxhash64("text").alias("order"), words("text").alias("words"), "label").collect()
-    rows = [(r["words"], r["label"]) for r in sorted(found, key=lambda r: r["order"])]
-    if min(sum(y == k for _, y in rows) for k in (0, 1)) < 2:
+    counted = once.select(F.xxhash64("text").alias("order"), words("text").alias("words"), "label")
+    model = counted.groupBy().applyInPandas(fitted, "parts array<string>, ratios array<double>, weights array<double>").toArrow()
+    if not len(model):
         return F.lit(0.0)
-    ratios, weights = fit(rows)
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    parts, ratios, weights = (model[c].combine_chunks().flatten() for c in ("parts", "ratios", "weights"))
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(parts.to_pylist(), ratios.to_pylist(), strict=True)))
+    weights = weights.to_numpy()
 
     @F.pandas_udf(DoubleType())
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
