@@ -199,3 +199,12 @@ def test_gradient_descent_on_window_products_equals_plain_steps():
             r = X @ w + b - t
             w, b = w - rate * X.T @ r / len(t), b - rate * r.mean()
         assert np.allclose(params, [b, *w], atol=1e-10)
+
+
+def test_inputs_that_are_used_several_times_are_stored(spark, sf0001, capsys):
+    """Rows, scalers and vectors are read back, not filled again by each use."""
+    from tickerframe.plans import jobs
+
+    for df in jobs._stored_inputs(spark, sf0001):
+        df.explain()
+        assert "Window" not in capsys.readouterr().out

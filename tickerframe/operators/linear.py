@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerframe.functions.estimators import RIDGE_PENALTY, ridge_fit, windows
+from tickerframe.functions.estimators import RIDGE_PENALTY, follow, ridge_fit, windows
 from tickerframe.operators.cleaning import LOOKBACK
 from tickerframe.operators.metrics import regression_metrics
 from tickerframe.operators.samples import latest_samples
@@ -103,20 +103,17 @@ def recursive_paths(horizon: int):
         import numpy as np
         import pandas as pd
 
+        days = [dt.timedelta(days=step) for step in range(1, horizon + 1)]
         for pdf in batches:
-            out = []
+            prices, dates = [np.empty(0)], []
             for row in pdf.itertuples(index=False):
-                window = np.array([list(r) for r in row.x], dtype="float64")
-                w = np.asarray(row.coef, dtype="float64")
-                last = row.last_date
-                for step in range(1, horizon + 1):
-                    p = float(row.intercept + window.ravel() @ w)
-                    new = window[-1].copy()
-                    new[0] = p
-                    window = np.vstack([window[1:], new])
-                    price = p * row.close_range + row.close_min if np.isfinite(p) else None
-                    out.append((row.symbol, step, last + dt.timedelta(days=step), price, 0.0))
-            yield pd.DataFrame(out, columns=["symbol", "step", "date", "price", "std"])
+                window, w = np.array([list(r) for r in row.x], dtype="float64"), np.asarray(row.coef, dtype="float64")
+                path = follow(row.intercept, w, window, horizon)
+                prices.append(np.where(np.isfinite(path), path * row.close_range + row.close_min, np.nan))
+                dates += [row.last_date + day for day in days]
+            steps = np.tile(np.arange(1, horizon + 1), len(pdf))
+            symbols = pdf["symbol"].repeat(horizon).to_numpy()
+            yield pd.DataFrame({"symbol": symbols, "step": steps, "date": dates, "price": np.concatenate(prices), "std": 0.0})
 
     return run
 
