@@ -208,3 +208,10 @@ def test_inputs_that_are_used_several_times_are_stored(spark, sf0001, capsys):
     for df in jobs._stored_inputs(spark, sf0001):
         df.explain()
         assert "Window" not in capsys.readouterr().out
+
+
+def test_first_states_fill_the_rows_once(spark, capsys):
+    from tickerframe.operators import updates
+
+    updates.first_models(_bars(spark, {"LONG": 150})).explain()
+    assert "Window" not in capsys.readouterr().out

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerframe.operators.cleaning import LOOKBACK
 from tickerframe.operators.samples import FEATURES, minmax_fit, model_rows, scaled_vectors
+from tickerframe.session import written
 
 PENALTY = 1.0
 STATE = (
@@ -81,8 +82,8 @@ def _state(row: dict, lookback: int) -> dict:
 
 def first_models(bars: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """The states of all symbols with enough history: filled bars, scaled by their own minima and ranges."""
-    rows = model_rows(bars, lookback=lookback)
-    scalers = minmax_fit(rows)
+    rows = written(model_rows(bars, lookback=lookback), "model_rows")
+    scalers = written(minmax_fit(rows), "model_scalers")
     parts = F.sort_array(F.collect_list(F.struct("position", "data_min", "data_max")))
     width = F.transform("s", lambda x: F.when(x["data_max"] == x["data_min"], 1.0).otherwise(x["data_max"] - x["data_min"]))
     wide = scalers.groupBy("symbol").agg(parts.alias("s")).select("symbol", F.col("s.data_min").alias("low"), width.alias("width"))
