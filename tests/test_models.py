@@ -215,3 +215,14 @@ def test_first_states_fill_the_rows_once(spark, capsys):
 
     updates.first_models(_bars(spark, {"LONG": 150})).explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_members_missing_together_are_trained_in_one_pass(spark, tmp_path, monkeypatch):
+    from tickerframe.plans.jobs import train_missing
+
+    train, passes = ensemble.train_ensemble, []
+    monkeypatch.setattr(ensemble, "train_ensemble", lambda *args: passes.append(sorted(args[3])) or train(*args))
+    rows = samples.model_rows(_bars(spark, {"LONG": 300, "EDGE": 200}))
+    vectors = samples.scaled_vectors(rows, samples.minmax_fit(rows)).checkpoint()
+    decided = train_missing(spark, vectors, str(tmp_path / "store"))
+    assert passes == [sorted(estimators.MEMBERS)] and decided.filter("action = 'train'").count() == 10
