@@ -1,6 +1,7 @@
 """Forecasts judged without future data, against plain NumPy versions. All series are made up."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -151,3 +152,12 @@ def test_window_products_and_fits_match_whole_windows():
         assert np.allclose(estimators.window_products(V[:-1], lookback), X @ X.T, rtol=1e-12)
         for found, plain in zip(estimators.ridge_fit_series(V, lookback, 0.1), estimators.ridge_fit(X, y, 0.1), strict=True):
             assert np.allclose(found, plain, atol=1e-10)
+
+
+def test_window_products_take_the_memory_of_one_matrix():
+    V = np.random.default_rng(6).random((600, 4))
+    tracemalloc.start()
+    estimators.window_products(V, 60)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.2 * 8 * len(V) ** 2
