@@ -161,3 +161,10 @@ def test_window_products_take_the_memory_of_one_matrix():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 1.2 * 8 * len(V) ** 2
+
+
+def test_window_values_match_whole_windows():
+    rng = np.random.default_rng(7)
+    V, w = rng.random((150, 4)), rng.random(60 * 4)
+    W, y = estimators.windows(V, 60)
+    assert np.allclose(estimators.window_values(0.5, w, V, 60), 0.5 + W.reshape(len(y), -1) @ w, rtol=1e-12)
