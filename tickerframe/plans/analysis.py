@@ -74,14 +74,15 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
             lo, rng = float(pdf["close_min"].iloc[0]), float(pdf["close_range"].iloc[0])
             ok = pdf["v"].map(lambda v: v is not None and all(x is not None for x in v))
             V = np.array(pdf.loc[ok, "v"].tolist(), dtype="float64")
-            W, y = estimators.windows(V, lookback)
-            n = len(y)
+            n = max(0, len(V) - lookback)
             n_train = int(np.floor(n * ratio))
             if n_train < lookback or n - n_train < min_test:
                 out["status"], out["error"] = "bad_split", f"{n} samples are too few"
                 return pd.DataFrame([out])
-            Wt, yt, Wv, yv = W[:n_train], y[:n_train], W[n_train:], y[n_train:]
+            yt, yv = np.split(V[lookback:, 0], [n_train])
             members = ["ridge_window"] if mode == "single" else estimators.MEMBERS
+            if mode != "single":
+                Wt, Wv = np.split(estimators.windows(V, lookback)[0], [n_train])
             fitted = {}
             per_member = []
             for m in members:
@@ -89,8 +90,7 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
                     if m == "ridge_window":
                         b, w = estimators.ridge_fit_series(V, lookback, estimators.RIDGE_PENALTY, n_train)
                         params = np.concatenate([[b], w])
-                        pred = b + Wv.reshape(len(yv), -1) @ w
-                        fitted_part = b + Wt.reshape(len(yt), -1) @ w
+                        fitted_part, pred = np.split(estimators.window_values(b, w, V, lookback), [n_train])
                         epochs = [(1, np.mean((fitted_part - yt) ** 2), np.mean((pred - yv) ** 2))]
                     else:
                         params, epochs, _ = estimators.fit(m, Wt, yt, Wv, yv)
@@ -108,7 +108,7 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
             out["metrics"] = {k: (None if all(d[k] is None for d in per_member)
                                   else float(np.mean([d[k] for d in per_member if d[k] is not None])))
                               for k in per_member[0]}
-            seed = W[-1]
+            seed = V[-lookback - 1 : -1]
             if mode == "single":
                 path = estimators.follow(fitted["ridge_window"][0], fitted["ridge_window"][1:], seed, horizon)
                 finite = np.isfinite(path)
