@@ -226,3 +226,13 @@ def test_members_missing_together_are_trained_in_one_pass(spark, tmp_path, monke
     vectors = samples.scaled_vectors(rows, samples.minmax_fit(rows)).checkpoint()
     decided = train_missing(spark, vectors, str(tmp_path / "store"))
     assert passes == [sorted(estimators.MEMBERS)] and decided.filter("action = 'train'").count() == 10
+
+
+def test_holdout_windows_are_cut_from_the_rows_they_need(model_inputs, capsys):
+    vectors, smp, split = model_inputs[3:]
+    holdout = samples.holdout_samples(vectors)
+    expected = smp.join(split.filter("part = 'test'").select("symbol", "date"), ["symbol", "date"])
+    assert sorted(holdout.collect()) == sorted(expected.select(*holdout.columns).collect())
+    holdout.explain()
+    steps = capsys.readouterr().out.split("collect_list")[-1].split("row_number")[0]
+    assert "Filter" in steps  # between numbering the rows and cutting windows
