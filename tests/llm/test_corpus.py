@@ -326,6 +326,29 @@ def test_base_scores_match_brute_force(spark, odd, docs):
         assert all(r.score < 0 and r.train_tokens == total for r in got)
 
 
+@pytest.mark.parametrize("share", [1 << 20, 20])
+def test_scores_know_the_preceding_word(spark, share):
+    """Each word has the probability that the others' counts after the preceding word give it."""
+    texts = ["the red fox ran", "the red fox sat", "fox the ran red", "the red fox ran", "the the the red", None, "a new fox"]  # made up
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "doc_id long, text string")
+    learn = F.col("doc_id") != 3
+    words = mixing.word_counts(df, learn)
+    cost = {r.word: (r.n, r.cost) for r in mixing.word_costs(words, words.count()).collect()}
+    split = [mixing.split_words((x or "").encode()) for x in texts]
+    pairs = [Counter(zip([mixing.END, *x], x)) for x in split]
+    expected = []
+    for i, own in enumerate(split):
+        score, learned = 0.0, i != 3
+        for before, word in zip([mixing.END, *own], own):
+            seen = sum(p[before, word] for j, p in enumerate(pairs) if j not in (3, i))
+            after = cost[before][0] - learned * own.count(before)
+            score += math.log10((seen + mixing.PRIOR * 10 ** cost[word][1]) / (after + mixing.PRIOR))
+        expected.append(score)
+    got = [r.score for r in mixing.score_texts(df, learn, share=share, size=20).orderBy("doc_id").collect()]
+    assert np.allclose(got, expected, rtol=1e-4)
+    assert got[3] > got[2] + 0.1  # the same words in another order
+
+
 def mixer(words, n):
     """A model of the words' places, and the place of each of their bytes."""
     found, _, place = mixing.places(words, np.array(n))
