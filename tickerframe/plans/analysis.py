@@ -65,14 +65,15 @@ def _analyze_group(mode: str, lookback: int, ratio: float, min_test: int, horizo
         symbol = pdf["symbol"].iloc[0]
         last_date = pdf["date"].iloc[-1]
         out = {
-            "symbol": symbol, "mode": mode, "status": "ok", "n_features": len(pdf["features"].iloc[0]),
+            "symbol": symbol, "mode": mode, "status": "ok", "n_features": int(pdf["n_features"].iloc[0]),
             "last_date": last_date, "current_price": float(pdf["close"].iloc[-1]),
             "predicted_price": None, "predicted_std": None, "return_pct": None, "metrics": None,
             "forecast_dates": [], "forecast_prices": [], "forecast_std": [], "history": [], "error": None,
         }
         try:
             lo, rng = float(pdf["close_min"].iloc[0]), float(pdf["close_range"].iloc[0])
-            ok = pdf["v"].map(lambda v: v is not None and all(x is not None for x in v))
+            # An array of numbers can't hold a None, so only others are searched for one.
+            ok = pdf["v"].map(lambda v: v is not None and (getattr(v, "dtype", object) != object or all(x is not None for x in v)))
             V = np.array(pdf.loc[ok, "v"].tolist(), dtype="float64")
             n = max(0, len(V) - lookback)
             n_train = int(np.floor(n * ratio))
@@ -152,7 +153,8 @@ def analyze_symbols(
     """
     if mode not in ("single", "ensemble"):
         raise ValueError("mode must be 'single' or 'ensemble'")
-    inputs = vectors.select("symbol", "date", "v", "features", "close", "close_min", "close_range")
+    n_features = F.size("features").alias("n_features")  # their names would be sent with every day
+    inputs = vectors.select("symbol", "date", "v", n_features, "close", "close_min", "close_range")
     return inputs.groupBy("symbol").applyInPandas(
         _analyze_group(mode, lookback, ratio, min_test, horizon), RESULT_SCHEMA
     )
